@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylens.session import materialize
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     if not keys:
@@ -42,10 +44,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _local_running_counts(key_names: list[str]):
+def _local_running_sums(key_names: list[str], sum_cols: list[str]):
+    """Per-partition running sums, restarted at each key, carried across batches."""
     def run(batches):
         pid = TaskContext.get().partitionId()
-        carry_key, carry_sum = None, 0
+        carry_key, carry = None, [0] * len(sum_cols)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -54,50 +57,80 @@ def _local_running_counts(key_names: list[str]):
                 key_tuples = list(map(tuple, kdf.itertuples(index=False, name=None)))
             else:
                 key_tuples = [()] * len(pdf)
-            counts = pdf["_c"].to_numpy()
-            before = [0] * len(pdf)
+            values = [pdf[c].fillna(0).to_numpy() for c in sum_cols]
+            before = [[0] * len(pdf) for _ in sum_cols]
             for i, k in enumerate(key_tuples):
                 if k != carry_key:
-                    carry_key, carry_sum = k, 0
-                before[i] = carry_sum
-                carry_sum += int(counts[i])
+                    carry_key, carry = k, [0] * len(sum_cols)
+                for j in range(len(sum_cols)):
+                    before[j][i] = carry[j]
+                    carry[j] += int(values[j][i])
             out = pdf.copy()
             out["_pid"] = pid
-            out["_before"] = pd.Series(before, index=pdf.index, dtype="int64")
+            for j, c in enumerate(sum_cols):
+                out[f"_before_{c}"] = pd.Series(before[j], index=pdf.index, dtype="int64")
             yield out
     return run
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
-                    names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """Exact quantiles of ``value`` per ``keys`` (nulls and NaN ignored).
+def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], keys: Sequence[str] = (),
+                   partitions: int | None = None) -> DataFrame:
+    """Exclusive running sums of integer ``sum_cols`` in ``order_col`` order, per key.
 
-    Returns one row per key combination that has values, with one double
-    column per probability (named by ``names``, default ``q`` and the
-    probability in thousandths, e.g. ``q250``) and ``n``, the number of values.
+    ``df`` should hold one row per ``(keys, order_col)`` (for example value
+    counts). Rows are range-partitioned on ``(keys, order_col)`` so a hot key
+    spans many partitions; each partition computes local running sums, and a
+    small table of per-partition totals supplies the offsets. The local
+    result is checkpointed to the shared folder, which cuts the plan for
+    callers that chain several quantile steps. Adds
+    ``_before_<col>`` (sum over rows strictly earlier within the key) and
+    ``_total_<col>`` (the key's total) for each column; no step gathers a key
+    or the whole input in one task.
     """
-    keys = list(keys)
-    names = list(names) if names else [f"q{int(round(p * 1000)):03d}" for p in probs]
+    keys, sum_cols = list(keys), list(sum_cols)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *keys, order_col).sortWithinPartitions(*keys, order_col)
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType())] +
+                              [T.StructField(f"_before_{c}", T.LongType()) for c in sum_cols])
+    # stored once: the totals, offsets and final join all read it
+    local = materialize(ranged.mapInPandas(_local_running_sums(keys, sum_cols), out_schema))
+    totals = local.groupBy("_pid", *keys).agg(*[F.sum(c).alias(f"_part_{c}") for c in sum_cols])
+    w = Window.partitionBy(*keys).orderBy("_pid") if keys else Window.orderBy("_pid")
+    for c in sum_cols:
+        totals = totals.withColumn(f"_off_{c}", F.sum(f"_part_{c}").over(w) - F.col(f"_part_{c}"))
+    key_totals = totals.groupBy(*keys).agg(*[F.sum(f"_part_{c}").alias(f"_total_{c}") for c in sum_cols])
+    offsets = totals.select("_pid", *keys, *[f"_off_{c}" for c in sum_cols])
+    ranked = _null_safe_join(local, offsets, ["_pid", *keys])
+    ranked = _null_safe_join(ranked, key_totals, keys)
+    for c in sum_cols:
+        ranked = ranked.withColumn(f"_before_{c}", F.col(f"_off_{c}") + F.col(f"_before_{c}")).drop(f"_off_{c}")
+    return ranked.drop("_pid")
+
+
+def value_ranks(df: DataFrame, value: str, keys: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Distinct values per key with ``_c`` (rows holding the value), ``_start``
+    (rows with a smaller value) and ``n`` (rows with a value)."""
+    keys = list(keys)
     v = F.col(value).cast("double")
     counted = (df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
                .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranged = counted.repartitionByRange(partitions, *keys, "_v").sortWithinPartitions(*keys, "_v")
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                      T.StructField("_before", T.LongType())])
-    local = ranged.mapInPandas(_local_running_counts(keys), out_schema)
+    r = running_totals(counted, "_v", ["_c"], keys, partitions)
+    return r.select(*keys, "_v", "_c", F.col("_before__c").alias("_start"), F.col("_total__c").alias("n"))
 
-    totals = local.groupBy("_pid", *keys).agg(F.sum("_c").alias("_part_n"))
-    w = Window.partitionBy(*keys).orderBy("_pid") if keys else Window.orderBy("_pid")
-    totals = totals.withColumn("_offset", F.sum("_part_n").over(w) - F.col("_part_n"))
-    key_n = totals.groupBy(*keys).agg(F.sum("_part_n").alias("n"))
-    offsets = totals.select("_pid", *keys, "_offset")
 
-    ranked = _null_safe_join(local, offsets, ["_pid", *keys])
-    ranked = _null_safe_join(ranked, key_n, keys)
-    ranked = ranked.withColumn("_start", F.col("_offset") + F.col("_before"))
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
+                    names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys`` (nulls and NaN ignored).
+
+    Returns one row per key combination that has values, with one double
+    column per probability (named by ``names``, default ``q`` and the
+    probability in thousandths, e.g. ``q250``) and ``n``, the number of values.
+    """
+    keys = list(keys)
+    names = list(names) if names else [f"q{int(round(p * 1000)):03d}" for p in probs]
+    ranked = value_ranks(df, value, keys, partitions)
 
     aggs = [F.first("n").alias("n")]
     def covers(rank):

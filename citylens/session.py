@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC instants, adaptive execution with skew
 #: splitting, and no web UI.
@@ -20,10 +20,12 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "citylens", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "citylens", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -67,3 +69,17 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Written as a reliable checkpoint in the shared folder named by
+    ``spark.checkpoint.dir``, so later stages (and retries after a lost
+    executor) read the stored result instead of recomputing a long plan.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)

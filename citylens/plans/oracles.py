@@ -1,7 +1,7 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
-Each ``.sql`` file in this folder is named after the job it checks and runs
-over the warehouse tables registered as views under their own names.
+Each ``<job>.sql`` file beside the job modules runs over the warehouse tables
+registered as views under their own names.
 """
 
 from __future__ import annotations

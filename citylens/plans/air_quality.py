@@ -22,10 +22,17 @@ LATEST_READINGS = 1000
 HIGH_AQI = 100
 
 
-def pollution_with_time(spark: SparkSession, base: str) -> DataFrame:
-    """Pollution readings once per pollution_id with their time slot's date."""
-    p = once_per(read_table(spark, base, "fact_pollution"), "pollution_id")
-    slots = F.broadcast(time_slots(spark, base).select(F.col("time_id"), F.col("date").alias("slot_date")))
+def pollution_with_time(spark: SparkSession, base: str, zoned: bool = False) -> DataFrame:
+    """Pollution readings once per pollution_id with their time slot's date.
+
+    With ``zoned``, readings without a zone are dropped first (copies share
+    every column, so this is the same as dropping them after de-duplication).
+    """
+    p = read_table(spark, base, "fact_pollution")
+    if zoned:
+        p = p.where(F.col("fk_zone").isNotNull())
+    p = once_per(p, "pollution_id")
+    slots = F.broadcast(time_slots(spark, base, ["date"]).withColumnRenamed("date", "slot_date"))
     return p.join(slots, p["fk_time"] == slots["time_id"], "left")
 
 
@@ -64,5 +71,5 @@ def air_quality_report(spark: SparkSession, base: str, latest: int = LATEST_READ
 
 def air_quality_by_zone(spark: SparkSession, base: str, latest: int = LATEST_READINGS) -> DataFrame:
     """The air-quality report per zone, each on its own latest readings."""
-    rows = pollution_with_time(spark, base).where(F.col("fk_zone").isNotNull())
+    rows = pollution_with_time(spark, base, zoned=True)
     return _report(_latest(rows, ["fk_zone"], latest), ["fk_zone"])

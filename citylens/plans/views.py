@@ -19,10 +19,10 @@ from citylens.sources.warehouse import read_table
 
 # --- bounded dimensions -----------------------------------------------------
 
-def time_slots(spark: SparkSession, base: str) -> DataFrame:
-    """dim_time with one row per time_id: the first by ``periode``."""
+def time_slots(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """dim_time with one row per time_id: the first by ``periode`` (only ``columns`` if given)."""
     t = read_table(spark, base, "dim_time")
-    cols = [c for c in t.columns if c != "time_id"]
+    cols = [c for c in (columns or t.columns) if c != "time_id"]
     picked = t.groupBy("time_id").agg(
         F.min_by(F.struct(*cols), F.struct(F.col("periode").isNull(), F.col("periode"))).alias("r"))
     return picked.select("time_id", *[F.col(f"r.{c}").alias(c) for c in cols])
@@ -59,8 +59,11 @@ def traffic_rows(spark: SparkSession, base: str, columns: list[str] | None = Non
     Once per circulation_id, with a zone, a congestion index and a time key
     found in dim_time; ``month`` is the first day of that slot's month.
     """
-    f = once_per(read_table(spark, base, "fact_circulation"), "circulation_id")
-    f = f.where(F.col("fk_zone").isNotNull() & F.col("congestion_index").isNotNull())
+    # rows sharing an id are exact copies, so filtering before de-duplication is
+    # equivalent and lets the filter reach the scan and shrink the shuffle
+    f = read_table(spark, base, "fact_circulation").where(
+        F.col("fk_zone").isNotNull() & F.col("congestion_index").isNotNull())
+    f = once_per(f, "circulation_id")
     slots = F.broadcast(time_months(spark, base))
     j = f.join(slots, f["fk_time"] == slots["time_id"].cast("double"), "inner").drop("time_id")
     if columns:
@@ -74,10 +77,10 @@ def route_rows(spark: SparkSession, base: str) -> DataFrame:
     Once per circulation_id; NaN or infinite speeds become null; rows with no
     speed, travel time or congestion are left out.
     """
-    f = once_per(read_table(spark, base, "fact_circulation"), "circulation_id")
-    f = f.withColumn("vitesse", finite("vitesse"))
-    return f.where(F.col("vitesse").isNotNull() | F.col("temps_trajet_min").isNotNull()
-                   | F.col("congestion_index").isNotNull())
+    f = read_table(spark, base, "fact_circulation").withColumn("vitesse", finite("vitesse"))
+    f = f.where(F.col("vitesse").isNotNull() | F.col("temps_trajet_min").isNotNull()
+                | F.col("congestion_index").isNotNull())
+    return once_per(f, "circulation_id")
 
 
 # --- energy -----------------------------------------------------------------

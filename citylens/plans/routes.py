@@ -308,12 +308,17 @@ def segment_pca_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_knn_quality(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Each segment's mean quality predicted from its k most similar other segments."""
-    from citylens.operators.pairs import nearest_neighbours
+    """Each segment's mean quality predicted from its k most similar other segments.
+
+    Neighbours are exact and found on a grid with an expanding search radius
+    (:func:`citylens.operators.neighbours.grid_knn`), so the work follows the
+    local density of segments rather than their number squared.
+    """
+    from citylens.operators.neighbours import grid_knn
     feats = ["vitesse_mean", "temps_mean", "congestion_mean"]
     z = materialize(standardized_profiles(spark, base, feats).select(
         "segment_id", "quality_mean", *[f"z_{c}" for c in feats]))
-    nb = nearest_neighbours(z, "segment_id", [f"z_{c}" for c in feats], k, "quality_mean")
+    nb = grid_knn(z, "segment_id", [f"z_{c}" for c in feats], k, "quality_mean")
     pred = nb.groupBy("segment_id").agg(F.avg("nb_value").alias("predicted"))
     return z.select("segment_id", F.col("quality_mean").alias("actual")).join(pred, "segment_id", "left").select(
         "segment_id", "predicted", "actual")

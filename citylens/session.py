@@ -46,8 +46,12 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: its own disk is the shared folder
+        import tempfile
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="citylens-"))
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a folder every executor can read")
     return path.rstrip("/")
 
 

@@ -101,7 +101,7 @@ def freshness_seconds() -> Column:
         parsed = F.try_to_timestamp(text(v, k))
         stamp = F.when(p, parsed) if stamp is None else stamp.when(p, parsed)
     ym = F.try_make_timestamp(number(v, "year").cast("int"), number(v, "month").cast("int"), F.lit(1),
-                              F.lit(0), F.lit(0), F.lit(0))
+                              F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     stamp = stamp.otherwise(ym)
     age = (F.unix_micros(F.col("ts")) - F.unix_micros(stamp)) / 1e6
     return F.coalesce(F.greatest(age, F.lit(0.0)), F.lit(0.0))

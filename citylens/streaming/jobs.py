@@ -40,7 +40,8 @@ def ingest_api_log(spark: SparkSession, base: str, target: str, checkpoint: str,
     restart neither loses nor repeats rows.
     """
     s = (read_stream(spark, base, "api_log").withWatermark("ts", LOG_LATENESS)
-         .dropDuplicatesWithinWatermark(["request_id"]).withColumn("day", F.to_date("ts")))
+         .dropDuplicatesWithinWatermark(["request_id"])
+         .withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))))
     s = s.select("request_id", "ts", "day", "method", "endpoint", "status", "duration_ms", "objective",
                  "model_version", "input_json", "output_json")
     return _run(s.writeStream.format("parquet").option("path", target).partitionBy("day").outputMode("append"),

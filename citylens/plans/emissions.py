@@ -15,6 +15,7 @@ from citylens.functions.labels import mode_display_rank, canonical_mode
 from citylens.operators.quantiles import exact_quantiles, exact_quantiles_multi
 from citylens.operators.rows import once_per
 from citylens.plans.views import energy_rows, zones, zone_label
+from citylens.session import materialize
 from citylens.sources.warehouse import read_table
 
 PREDICTORS = ["activity_value", "emission_factor", "dechets_kg", "station_kwh"]
@@ -80,8 +81,8 @@ def emission_zone_month_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def emission_box_stats(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot statistics of CO2 per transport mode (Tukey whiskers at 1.5 IQR)."""
-    e = (energy_rows(spark, base).where(F.col("mode").isNotNull() & F.col("co2_kg").isNotNull())
-         .select("mode", "co2_kg"))
+    e = materialize(energy_rows(spark, base).where(F.col("mode").isNotNull() & F.col("co2_kg").isNotNull())
+                    .select("mode", "co2_kg"))
     q = exact_quantiles(e, "co2_kg", [0.25, 0.5, 0.75], keys=["mode"], names=["q1", "median", "q3"])
     fences = q.select("mode", "n", "q1", "median", "q3",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
@@ -156,7 +157,7 @@ def zone_mode_baseline(spark: SparkSession, base: str) -> DataFrame:
     rows (two bounded sets exploded from arrays); pairs without values take the
     median over all energy rows.
     """
-    e = energy_rows(spark, base).select(F.col("fk_zone").alias("zone_id"), "mode", *PREDICTORS)
+    e = materialize(energy_rows(spark, base).select(F.col("fk_zone").alias("zone_id"), "mode", *PREDICTORS))
     pair = e.where(F.col("zone_id").isNotNull() & F.col("mode").isNotNull())
     counts = pair.groupBy("zone_id", "mode").agg(F.count(F.lit(1)).alias("n_rows"))
     med = exact_quantiles_multi(pair, PREDICTORS, [0.5], keys=["zone_id", "mode"])

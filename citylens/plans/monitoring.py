@@ -328,3 +328,89 @@ def sustained_from_signals(signals: DataFrame, hold_seconds: int = 30) -> DataFr
 def sustained_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert episodes of the six rules, each fired once its condition held 30 seconds without a break."""
     return sustained_from_signals(alert_signals(spark, base))
+
+
+# --- gauge alerts on request events (batch and streaming) -------------------------------
+
+#: Rules on per-request gauges: name, severity, signal column and threshold.
+GAUGE_RULES = [("ConfidenceDrop", "warning"), ("DataDrift", "warning"), ("MissingValues", "warning"),
+               ("HighLatency", "warning")]
+
+
+def gauge_signals(health: DataFrame) -> DataFrame:
+    """(rule, key, ts, request_id, value, firing) for every prediction request and gauge rule."""
+    latency = F.col("duration_ms") / 1000.0
+    rules = F.array(
+        F.struct(F.lit("ConfidenceDrop").alias("rule"), (F.col("baseline_confidence") - F.col("confidence")).alias("value"),
+                 (F.col("confidence") < F.col("baseline_confidence") - CONFIDENCE_DROP).alias("firing")),
+        F.struct(F.lit("DataDrift").alias("rule"), F.col("drift_score").alias("value"),
+                 (F.col("drift_score") > DRIFT_LIMIT).alias("firing")),
+        F.struct(F.lit("MissingValues").alias("rule"), F.col("missing_ratio").alias("value"),
+                 (F.col("missing_ratio") > MISSING_LIMIT).alias("firing")),
+        F.struct(F.lit("HighLatency").alias("rule"), latency.alias("value"),
+                 (latency > LATENCY_FACTOR * F.col("baseline_latency_s")).alias("firing")))
+    x = health.select(F.col("objective").alias("key"), "ts", "request_id", F.explode(rules).alias("r"))
+    return x.select("r.rule", "key", "ts", "request_id", "r.value", F.coalesce("r.firing", F.lit(False)).alias("firing"))
+
+
+def gauge_alerts_batch(signals: DataFrame, hold_seconds: int = 30) -> DataFrame:
+    """Alerts fired when a rule stays true over consecutive requests of a key for ``hold_seconds``.
+
+    Runs are found with a lag and a running sum per (rule, key); an alert fires
+    at the first request of a run at least ``hold_seconds`` after its start.
+    """
+    w = Window.partitionBy("rule", "key").orderBy("ts", "request_id")
+    s = signals.withColumn("prev", F.lag("firing").over(w))
+    s = s.withColumn("start", F.when(F.col("firing") & ~F.coalesce("prev", F.lit(False)), 1).otherwise(0))
+    s = s.withColumn("run", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    t = s.where(F.col("firing"))
+    t = t.withColumn("started_at", F.min("ts").over(Window.partitionBy("rule", "key", "run")))
+    held = t.where(F.unix_micros("ts") - F.unix_micros("started_at") >= hold_seconds * 1_000_000)
+    first = held.groupBy("rule", "key", "run").agg(F.min("started_at").alias("started_at"),
+                                                   F.min("ts").alias("fired_at"))
+    return first.select("rule", "key", "started_at", "fired_at")
+
+
+def _hold_state_fn(hold_seconds: int):
+    import pandas as pd
+    hold_us = hold_seconds * 1_000_000
+
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        start, emitted = (state.get if state.exists else (None, False))
+        out = []
+        frames = [b for b in batches if len(b)]
+        latest_ms = state.getCurrentWatermarkMs()
+        if frames:
+            pdf = pd.concat(frames).sort_values(["ts", "request_id"])
+            for ts, firing in zip(pdf["ts"], pdf["firing"]):
+                t_us = int(pd.Timestamp(ts).value // 1000)
+                if not firing:
+                    start, emitted = None, False
+                    continue
+                if start is None:
+                    start = t_us
+                if not emitted and t_us - start >= hold_us:
+                    out.append((key[0], key[1], pd.Timestamp(start * 1000, tz="UTC"), pd.Timestamp(ts)))
+                    emitted = True
+            latest_ms = max(latest_ms, int(pd.Timestamp(pdf["ts"].max()).value // 1_000_000))
+        state.update((start, emitted))
+        # an idle key expires an hour of event time after its latest request
+        state.setTimeoutTimestamp(latest_ms + 3_600_000)
+        if out:
+            yield pd.DataFrame(out, columns=["rule", "key", "started_at", "fired_at"])
+    return run
+
+
+def gauge_alerts_stream(signals: DataFrame, hold_seconds: int = 30) -> DataFrame:
+    """The streaming form of :func:`gauge_alerts_batch`: per (rule, key) state holds the open run.
+
+    Each micro-batch's events are taken in event-time order; idle keys expire
+    by event-time timeout, so state stays bounded by the active keys.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    return signals.groupBy("rule", "key").applyInPandasWithState(
+        _hold_state_fn(hold_seconds), "rule string, key string, started_at timestamp, fired_at timestamp",
+        "start long, emitted boolean", "append", GroupStateTimeout.EventTimeTimeout)

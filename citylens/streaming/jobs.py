@@ -103,3 +103,30 @@ def traffic_monthly_stream(spark: SparkSession, base: str, target: str | None =
     table = monthly_traffic_stream(spark, base, root)
     return table.read(spark).select("fk_zone", "month", "n_rows", "congestion_mean", "vitesse_mean",
                                     "temps_trajet_mean")
+
+
+def gauge_alerts_streaming(spark: SparkSession, base: str, root: str, available_now: bool = True):
+    """Sustained gauge alerts computed from the request log read as a stream (append-only table)."""
+    from citylens.plans.monitoring import (BASELINES, confidence, drift_score, freshness_seconds,
+                                           gauge_alerts_stream, gauge_signals, missing_ratio, predict_rows)
+    s = (read_stream(spark, base, "api_log").withWatermark("ts", LOG_LATENESS)
+         .dropDuplicatesWithinWatermark(["request_id"]))
+    pr = predict_rows(s)
+    base_conf = F.lit(None).cast("double")
+    base_lat = F.lit(None).cast("double")
+    for obj, (c, lat) in BASELINES.items():
+        base_conf = F.when(F.col("objective") == obj, F.lit(c)).otherwise(base_conf)
+        base_lat = F.when(F.col("objective") == obj, F.lit(lat)).otherwise(base_lat)
+    h = pr.select("request_id", "objective", "ts", "duration_ms", missing_ratio().alias("missing_ratio"),
+                  drift_score().alias("drift_score"), confidence().alias("confidence"),
+                  base_conf.alias("baseline_confidence"), base_lat.alias("baseline_latency_s"))
+    alerts = gauge_alerts_stream(gauge_signals(h))
+    w = alerts.writeStream.format("parquet").option("path", f"{root}/table").outputMode("append")
+    _run(w, f"{root}/checkpoint", available_now)
+    return spark.read.parquet(f"{root}/table")
+
+
+def gauge_alert_stream(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Alerts fired from the request log read as a stream: a gauge rule held for 30 seconds of requests."""
+    root = target or new_work_path(spark, "gauge_alert_stream")
+    return gauge_alerts_streaming(spark, base, root).select("rule", "key", "started_at", "fired_at")

@@ -86,3 +86,28 @@ def test_prediction_upsert_keeps_created_and_window(spark, tmp_path):
     final = {r["pred_date"]: r for r in table.read(spark).collect()}
     assert set(final) == {dt.date(2027, 3, 1), dt.date(2029, 3, 1)}
     assert all(r["created_at"] == t1 and r["co2_kg_predite"] == r["annee"] + 1 for r in final.values())
+
+
+def test_gauge_alerts_stream_equals_batch(spark, tmp_path):
+    from citylens.plans.monitoring import gauge_alerts_batch, gauge_signals, health_rows
+    from citylens.streaming.jobs import gauge_alerts_streaming
+    base = str(tmp_path / "wh")
+    t0 = dt.datetime(2026, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
+    # made-up prediction requests: risk responses whose confidence dips for a while, then recovers
+    rows = []
+    for i in range(40):
+        p = 0.55 if 5 <= i < 20 else 0.95
+        rows.append(dict(request_id=i, ts=t0 + dt.timedelta(seconds=10 * i), method="POST", endpoint="/predict/3",
+                         status=200, duration_ms=100.0, objective="3", model_version="v1",
+                         input_json='{"zone_id": 1001, "year": 2026, "month": 1}',
+                         output_json='{"prediction": 1, "probability": %s}' % p))
+    folder = f"{base}/api_log.parquet"
+    spark.createDataFrame(rows[:25], SCHEMAS["api_log"]).coalesce(1).write.parquet(folder)
+    root = str(tmp_path / "alerts")
+    gauge_alerts_streaming(spark, base, root)
+    spark.createDataFrame(rows[25:], SCHEMAS["api_log"]).coalesce(1).write.mode("append").parquet(folder)
+    got = gauge_alerts_streaming(spark, base, root).collect()
+    want = gauge_alerts_batch(gauge_signals(health_rows(spark, base))).collect()
+    key = lambda r: (r["rule"], r["key"], r["started_at"])
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert any(r["rule"] == "ConfidenceDrop" for r in want)

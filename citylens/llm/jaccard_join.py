@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.repeats import Repeats, count_repeats
-from citylens.llm.text import groups, mix, shingle_sets, split_words, word_hashes
+from citylens.llm.text import groups, mix, shingle_sets, slices, split_words, word_hashes
 from citylens.operators.components import connected_components, star_links
 
 #: Prefix tokens that a pair must share; each text takes the cheapest.
@@ -115,7 +115,7 @@ def records(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats: Repeats = sketch.value
-        for batch in batches:
+        for batch in slices(batches):
             sets = sets_of(batch.column("text"))
             bounds = np.cumsum([0, *map(len, sets)]).tolist()
             frequency = repeats.estimates(np.concatenate([np.empty(0, np.uint64), *sets]))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from citylens.llm.text import groups
+from citylens.llm.text import groups, slices
 
 #: Cells counted together: one row of the sketch.
 BLOCK_BITS = 16
@@ -46,7 +46,7 @@ class Repeats:
 
 
 def count_repeats(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> Repeats:
-    """Count the hashes that ``hashes`` gives for each batch of ``df``.
+    """Count the hashes that ``hashes`` gives for each batch of ``df`` (``text``).
 
     Each batch makes a sparse sketch of its own; the sketches are summed in
     blocks of cells, one streamed block after another, and only the bit map
@@ -59,7 +59,7 @@ def count_repeats(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
     least = max(32, expected // HEAVY)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             cells, counts = np.unique((hashes(batch) >> np.uint64(64 - bits)).astype(np.uint32), return_counts=True)
             block = cells >> np.uint32(BLOCK_BITS)
             cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(cells)]

@@ -69,6 +69,17 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` bytes of text, or one row."""
+    for batch in batches:
+        _, bounds = raw_bytes(batch.column(text))
+        a = 0
+        while a < batch.num_rows:
+            b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + limit, "right")) - 1)
+            yield batch.slice(a, b - a)
+            a = b
+
+
 def split_words(texts: pa.Array) -> Words:
     """Find the words of every text in the column."""
     data, bounds = raw_bytes(texts)

@@ -16,10 +16,10 @@ from citylens.operators.components import connected_components, star_links
 
 #: Prefix tokens that a pair must share; each text takes the cheapest.
 MATCHES = (1, 2, 4, 8, 16)
-#: Cost of verifying one candidate, in prefix tokens looked at.
-VERIFY_COST = 16
+#: Cost of one more prefix token, in candidates verified.
+TOKEN_COST = 8
 #: Sets compared in one task step, and shared tokens compared at a time.
-BLOCK_SETS, BLOCK_TOKENS = 256, 4096
+BLOCK_SETS, BLOCK_TOKENS = 1024, 4096
 
 RECORD = "doc_id long, n_shingles long, node long, matches int, prefix array<long>, tokens binary"
 
@@ -40,7 +40,7 @@ def choose_prefix(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> tu
     order = np.lexsort((tokens, frequency))
     free = len(tokens) - needed(len(tokens), percent)
     total = np.cumsum(frequency[order])
-    best = min(MATCHES, key=lambda m: (total[min(free + m, len(order)) - 1] * (1 + VERIFY_COST / m), m))
+    best = min(MATCHES, key=lambda m: TOKEN_COST * m + total[min(free + m, len(order)) - 1] / m)
     prefix = order[:free + best]
     return best, tokens[prefix[frequency[prefix] > 0]]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citylens.llm.repeats import Repeats, count_repeats
 from citylens.llm.text import groups, mix, shingle_sets, slices, split_words, word_hashes
 from citylens.operators.components import connected_components, star_links
+from citylens.session import materialize
 
 #: Prefix tokens that a pair must share; each text takes the cheapest.
 MATCHES = (1, 2, 4, 8, 16)
@@ -101,7 +102,7 @@ def records(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def all_tokens(batch: pa.RecordBatch) -> np.ndarray:
         return np.concatenate([np.empty(0, np.uint64), *sets_of(batch.column(0))])
 
-    sketch = docs.sparkSession.sparkContext.broadcast(count_repeats(docs.select("text"), all_tokens, size // 6))
+    sketch = count_repeats(docs.select("text"), all_tokens, size // 6).broadcast(docs.sparkSession)
 
     def record(tokens: np.ndarray, frequency: np.ndarray) -> tuple:
         count = len(tokens)
@@ -114,7 +115,7 @@ def records(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return count, node, matches, prefix.view(np.int64), tokens.tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeats: Repeats = sketch.value
+        repeats = Repeats(*sketch.value)
         for batch in slices(batches):
             sets = sets_of(batch.column("text"))
             bounds = np.cumsum([0, *map(len, sets)]).tolist()
@@ -128,21 +129,31 @@ def records(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(write, RECORD)
 
 
-def family_blocks(nodes: DataFrame) -> DataFrame:
-    """Rows of ``nodes`` (node, prefix, ...) with the blocks (family, i, j) in which they meet every possible partner.
+def family_blocks(rows: DataFrame) -> DataFrame:
+    """Distinct sets with the blocks (family, i, j) in which they meet every partner they can have.
 
-    Sets that share a prefix token, directly or through others, form a family.
-    Large families are cut into blocks of bounded size, and each pair of
-    blocks is a unit of work of its own.
+    A set's home is the family of the set it shares most prefix tokens with,
+    the smallest one for each token. It also visits each other
+    family in which enough of its tokens occur to hold a partner. Large
+    families are cut into parts of bounded size, and each pair of parts is a
+    unit of work of its own.
     """
-    postings = nodes.select("node", F.explode("prefix").alias("token"))
-    hubs = postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
-    families = connected_components(postings.join(hubs, "token").where("node <> hub").select("node", "hub").distinct())
-    parts = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+    postings = materialize(rows.where("prefix is not null").select("node", "matches", "prefix").dropDuplicates(["node"])
+                           .select("node", "matches", F.explode("prefix").alias("token")))
+    hubs = postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
+    shared = materialize(postings.join(hubs, "token"))
+    homes = (shared.groupBy("node", "hub").count().groupBy("node")
+             .agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("family")))
+    residents = shared.join(homes, "node").groupBy("token", "family").agg(F.min("matches").alias("least"))
+    visits = materialize(shared.select("node", "matches", "token").join(residents, "token").groupBy("node", "family", "matches")
+                         .agg(F.count("*").alias("met"), F.min("least").alias("least")).where("met >= least(matches, least)").select("node", "family"))
+    parts = visits.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"), F.count("*").alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return (nodes.join(families.join(parts, "root"), "node").withColumn("own", own)
-            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .withColumns({"i": F.least("own", "with"), "j": F.greatest("own", "with")}))
+    met = (visits.join(parts.drop("members"), "family").withColumn("own", own)
+           .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+           .select("node", "family", "own", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j")))
+    sets = rows.where("prefix is not null").select("node", "n_shingles", "matches", "prefix", "tokens").dropDuplicates(["node"])
+    return sets.join(met, "node")
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -155,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -
 
     1. A sketch of all shingles gives the order, certainly single ones first.
        A text whose prefix holds only those has no partner; most end here.
-    2. Equal sets become one node. Nodes that share prefix tokens form families.
+    2. Equal sets become one node. Nodes that share enough prefix tokens meet in a family.
     3. In each family, sets that share enough prefix tokens are compared in
        full, block by block; a block returns at most one link for each set.
 
@@ -166,10 +177,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = records(docs, width, percent).persist(StorageLevel.DISK_ONLY)
-    nodes = rows.where("prefix is not null").select("node", "n_shingles", "matches", "prefix", "tokens").dropDuplicates(["node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, ["root", "i", "j"]):
+        for table in groups(batches, ["family", "i", "j"]):
             own, node = table.column("own").to_numpy(), table.column("node").to_numpy()
             i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
             size, matches = table.column("n_shingles").to_numpy(), table.column("matches").to_numpy()
@@ -184,7 +194,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -
                 a, b = star_links(node[sides[i]["at"]][left], node[sides[j]["at"]][right])
                 yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    links = (family_blocks(nodes).repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(compare, "a long, b long"))
+    links = family_blocks(rows).repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(compare, "a long, b long")
     classes = connected_components(links)
     least = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     known = least.join(classes, "node")

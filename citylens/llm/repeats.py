@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from citylens.llm.text import groups, slices
 
@@ -27,8 +28,13 @@ class Repeats:
     """
 
     def __init__(self, bits: int, twice: np.ndarray, heavy: np.ndarray, counts: np.ndarray):
+        self.parts = bits, twice, heavy, counts
         self.shift, self.twice, self.heavy, self.counts = np.uint64(64 - bits), twice, heavy, counts
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """The arguments that make this sketch again, sent to all executors; they need not have this package."""
+        return spark.sparkContext.broadcast(self.parts)
+
     def repeated(self, hashes: np.ndarray) -> np.ndarray:
         cell = hashes >> self.shift
         return (self.twice[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1

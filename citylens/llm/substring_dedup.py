@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylens.llm.repeats import count_repeats
+from citylens.llm.repeats import Repeats, count_repeats
 from citylens.llm.text import Words, groups, rolling, split_words, whole_windows, word_hashes
 
 #: Bytes of text that one task cleans at a time.
@@ -50,7 +50,6 @@ def remove_repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     Null texts have no words. Rows that share an id never remove each other's
     words; rows without an id count as later than all others.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     words_about = size // 6
@@ -62,7 +61,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
         halves, chosen = _half_windows(word_hashes(words), length)
         return halves[chosen]
 
-    sketch = spark.sparkContext.broadcast(count_repeats(docs.select("text"), sampled_halves, words_about // SAMPLED))
+    sketch = count_repeats(docs.select("text"), sampled_halves, words_about // SAMPLED).broadcast(docs.sparkSession)
 
     def candidates(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """Words, then position, hash and document id of the windows that may be repeated."""
@@ -70,7 +69,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
         hashes = word_hashes(words)
         halves, chosen = _half_windows(hashes, length)
         single = chosen.copy()
-        single[chosen] = ~sketch.value.repeated(halves[chosen])
+        single[chosen] = ~Repeats(*sketch.value).repeated(halves[chosen])
         before = np.concatenate([[0], np.cumsum(single)])
         at = whole_windows(words, length)
         at = at[before[at + length - max(1, length // 2) + 1] == before[at]]

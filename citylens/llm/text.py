@@ -35,8 +35,14 @@ def _byte_values(fold_case: bool) -> np.ndarray:
     return values
 
 
+def _letter_values() -> np.ndarray:
+    values = _byte_values(True)
+    values[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
+    return values
+
+
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-PLAIN, FOLDED = _byte_values(False), _byte_values(True)
+PLAIN, FOLDED, LETTERS = _byte_values(False), _byte_values(True), _letter_values()
 #: A factor for each position in a word; positions repeat after 4096 bytes with another multiplier.
 PLACE = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
@@ -96,7 +102,26 @@ def split_words(texts: pa.Array) -> Words:
 
 def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of every word; ``fold_case`` makes A-Z equal to a-z."""
-    table, out = FOLDED if fold_case else PLAIN, np.empty(len(words.start), np.uint64)
+    return mix(_word_sums(words, FOLDED if fold_case else PLAIN) + (words.end - words.start).astype(np.uint64))
+
+
+def bare_word_hashes(words: Words) -> np.ndarray:
+    """As ``word_hashes`` with A-Z folded and ASCII punctuation after a word left out."""
+    return mix(_word_sums(words, LETTERS))
+
+
+def beginnings(words: Words, length: int) -> np.ndarray:
+    """A hash of each word's first ``length`` bytes, A-Z folded; 0 for words that are no longer than that."""
+    out = np.zeros(len(words.start), np.uint64)
+    long = np.flatnonzero(words.end - words.start > length)
+    for k in range(length):
+        out[long] += FOLDED[words.data[words.start[long] + k]] * PLACE[k]
+    out[long] = mix(out[long] + np.uint64(length))
+    return out
+
+
+def _word_sums(words: Words, table: np.ndarray) -> np.ndarray:
+    out = np.empty(len(words.start), np.uint64)
     a = 0
     while a < len(out):
         low = words.start[a]
@@ -108,7 +133,7 @@ def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
             value *= (place.astype(np.uint64) >> np.uint64(12)) * np.uint64(2) + np.uint64(1)
         out[a:b] = np.add.reduceat(value, begin)
         a = b
-    return mix(out + (words.end - words.start).astype(np.uint64))
+    return out
 
 
 def rolling(hashes: np.ndarray, length: int) -> np.ndarray:

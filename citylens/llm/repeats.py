@@ -15,6 +15,8 @@ from citylens.llm.text import groups, slices
 BLOCK_BITS = 16
 #: Limits of the sketch's cells. The upper one keeps the broadcast map at 32 MB (one bit for each cell).
 MIN_BITS, MAX_BITS = 18, 28
+#: Hashes that a task gathers before it sends a sketch of them.
+SKETCHED = 6 << 20
 #: Cells with exceptional counts that are kept with their counts, at most.
 HEAVY = 1 << 20
 
@@ -54,7 +56,7 @@ class Repeats:
 def count_repeats(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> Repeats:
     """Count the hashes that ``hashes`` gives for each batch of ``df`` (``text``).
 
-    Each batch makes a sparse sketch of its own; the sketches are summed in
+    Each task makes sparse sketches of its own; they are summed in
     blocks of cells, one streamed block after another, and only the bit map
     of repeated cells and a bounded number of busy cells reach the driver.
     ``expected`` (about how many hashes there are) sets the number of cells, two
@@ -64,18 +66,27 @@ def count_repeats(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
     bits = min(MAX_BITS, max(MIN_BITS, int(max(1, expected)).bit_length() + 1))
     least = max(32, expected // HEAVY)
 
+    def block_rows(parts: list[np.ndarray]) -> pa.RecordBatch:
+        cells, counts = np.unique(np.concatenate(parts), return_counts=True)
+        block = cells >> np.uint32(BLOCK_BITS)
+        cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(cells)]
+        low, counts = (cells & np.uint32((1 << BLOCK_BITS) - 1)).astype(np.uint16), counts.astype(np.uint32)
+        once = counts == 1
+        rows = [(int(block[a]), low[a:b][once[a:b]].tobytes(), low[a:b][~once[a:b]].tobytes(), counts[a:b][~once[a:b]].tobytes())
+                for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                                          names=["block", "once", "more", "counts"])
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in slices(batches):
-            cells, counts = np.unique((hashes(batch) >> np.uint64(64 - bits)).astype(np.uint32), return_counts=True)
-            block = cells >> np.uint32(BLOCK_BITS)
-            cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(cells)]
-            low, counts = (cells & np.uint32((1 << BLOCK_BITS) - 1)).astype(np.uint16), counts.astype(np.uint32)
-            once = counts == 1
-            rows = [(int(block[a]), low[a:b][once[a:b]].tobytes(), low[a:b][~once[a:b]].tobytes(), counts[a:b][~once[a:b]].tobytes())
-                    for a, b in zip(cuts[:-1], cuts[1:])]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                                 names=["block", "once", "more", "counts"])
+            held.append((hashes(batch) >> np.uint64(64 - bits)).astype(np.uint32))
+            count += len(held[-1])
+            if count >= SKETCHED:
+                yield block_rows(held)
+                held, count = [], 0
+        if count:
+            yield block_rows(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, at = np.zeros(1 << BLOCK_BITS, np.int64), None

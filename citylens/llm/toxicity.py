@@ -160,9 +160,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] =
     """
     docs = docs.drop("toxicity", "toxic_spans")
     marks = labels.where("toxic is not null").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(marks, "doc_id")
-    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind, most in enumerate(sample)]
-    table = chosen[0].unionByName(chosen[1]).select("text", "toxic").toArrow()
+    chosen = [marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind, most in enumerate(sample)]
+    table = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow())
     toxic = table.column("toxic").to_numpy() == 1
     if toxic.any() and not toxic.all():
         words = split_words(table.column("text"))

@@ -100,7 +100,7 @@ def freshness_seconds() -> Column:
     for k, p in zip(keys, present):
         parsed = F.try_to_timestamp(text(v, k))
         stamp = F.when(p, parsed) if stamp is None else stamp.when(p, parsed)
-    ym = F.try_make_timestamp(number(v, "year").cast("int"), number(v, "month").cast("int"), F.lit(1),
+    ym = F.try_make_timestamp(number(v, "year").try_cast("int"), number(v, "month").try_cast("int"), F.lit(1),
                               F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     stamp = stamp.otherwise(ym)
     age = (F.unix_micros(F.col("ts")) - F.unix_micros(stamp)) / 1e6
@@ -201,7 +201,7 @@ def p95_from_buckets(n: Column, cum: list[Column], q: float = 0.95) -> Column:
         lo = 0.0 if i == 0 else float(bounds[i - 1])
         c_lo = cum[i - 1] if i > 0 else cum[-1]  # requests at or below the lower bound (0 s for the first)
         c_hi = cum[i]
-        val = F.lit(lo) + F.lit(float(bounds[i]) - lo) * (r - c_lo) / (c_hi - c_lo)
+        val = F.lit(lo) + F.coalesce(F.lit(float(bounds[i]) - lo) * F.try_divide(r - c_lo, c_hi - c_lo), F.lit(0.0))
         expr = F.when(c_hi >= r, val).otherwise(expr)
     return expr
 

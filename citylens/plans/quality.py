@@ -107,7 +107,7 @@ def null_profile(spark: SparkSession, base: str, tables: list[str] | None = None
                                  F.col("_n").alias("n_rows"), F.col("n_null").cast("long").alias("n_null")))
     out = reduce(DataFrame.unionByName, parts)
     return out.select("table_name", "column_name", "n_rows", "n_null",
-                      (100.0 * F.col("n_null") / F.col("n_rows")).alias("null_pct"),
+                      F.try_divide(100.0 * F.col("n_null"), F.col("n_rows")).alias("null_pct"),
                       F.col("column_name").isin(*CRITICAL_COLUMNS).alias("critical"))
 
 

@@ -226,6 +226,7 @@ def davies_bouldin(points: DataFrame, label_col: str, features: list[str]) -> Da
     """Davies-Bouldin index: mean over clusters of the worst (s_i + s_j) / d(c_i, c_j).
 
     Centroids (one per cluster, a bounded set) are broadcast back to the points.
+    Two clusters with the same centroid cannot be told apart: the index is then infinite.
     """
     cent = points.groupBy(label_col).agg(*[F.avg(c).alias(f"c_{c}") for c in features])
     j = points.join(F.broadcast(cent), label_col)
@@ -236,7 +237,7 @@ def davies_bouldin(points: DataFrame, label_col: str, features: list[str]) -> Da
     b = cs.select(*[F.col(c).alias(f"b_{c}") for c in cs.columns])
     pairs = a.join(F.broadcast(b), F.col(f"a_{label_col}") != F.col(f"b_{label_col}"))
     d = F.sqrt(sum((F.col(f"a_c_{c}") - F.col(f"b_c_{c}")) ** 2 for c in features))
-    worst = pairs.groupBy(f"a_{label_col}").agg(F.max((F.col("a_s") + F.col("b_s")) / d).alias("r"))
+    worst = pairs.groupBy(f"a_{label_col}").agg(F.max(F.when(d > 0, F.try_divide(F.col("a_s") + F.col("b_s"), d)).otherwise(F.lit(float("inf")))).alias("r"))
     return worst.agg(F.avg("r").alias("davies_bouldin"))
 
 

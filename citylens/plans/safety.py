@@ -269,7 +269,7 @@ def risk_score_evaluation(spark: SparkSession, base: str) -> DataFrame:
                   F.count_if((F.col("pred") == 0) & (F.col("actual") == 1)).alias("fn"),
                   F.count_if((F.col("pred") == 1) & (F.col("actual") == 1)).alias("tp"))
     pts = _roc_points(s)
-    area = pts.agg(F.sum((F.col("fp") - F.col("fp0")) / F.col("N") * (F.col("tp") + F.col("tp0")) / (2.0 * F.col("P"))).alias("a"),
+    area = pts.agg(F.sum(F.try_divide(F.col("fp") - F.col("fp0"), F.col("N")) * F.try_divide(F.col("tp") + F.col("tp0"), 2.0 * F.col("P"))).alias("a"),
                    F.max("P").alias("P"), F.max("N").alias("N"))
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("a"))
     j = cm.crossJoin(area)
@@ -302,7 +302,7 @@ def backfill_risk_requests(requests: DataFrame, profiles: DataFrame) -> DataFram
         "zone_id", *[F.col(c).alias(f"z_{c}") for c in ["volume_mean", "taux_mean", *RISK_CATEGORIES]]))
     all_p = F.broadcast(profiles.where(F.col("level") == "all").select(
         *[F.col(c).alias(f"a_{c}") for c in ["volume_mean", "taux_mean", *RISK_CATEGORIES]]))
-    j = r.join(zone_p, "zone_id", "left").crossJoin(all_p)
+    j = r.join(zone_p, "zone_id", "left").join(all_p, F.lit(True), "left")
     found = F.col("z_volume_mean").isNotNull()
     pick = lambda c: F.when(found, F.col(f"z_{c}")).otherwise(F.col(f"a_{c}"))
     taux_text = F.translate(F.regexp_replace(F.coalesce(text(v, "taux_1000"), F.lit("")), r"\s", ""), ",", ".")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,17 +38,23 @@ DEFAULT_LOADS = [
 ]
 
 
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Rows whose key occurs among ``others`` (left_semi) or does not (left_anti); null equals null."""
+    known = others.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return rows.join(known, same, how)
+
+
 def merge_staged(target: DataFrame, staged: DataFrame, spec: LoadSpec) -> tuple[DataFrame, DataFrame]:
     """Merge staged rows into ``target``; return (new table, one-row summary)."""
     keys = list(spec.keys)
     order = [F.col(c) for c in (spec.order or staged.columns)]
     one = pick_one(staged, keys, [F.struct(*[o.isNull() for o in order], *order)], staged.columns)
     one = one.select(*target.columns)
-    key_match = target.select(*keys).distinct()
-    staged_new = one.join(key_match, keys, "left_anti")
-    conflicts = one.join(key_match, keys, "left_semi")
+    staged_new = _matching(one, target, keys, "left_anti")
+    conflicts = _matching(one, target, keys, "left_semi")
     if spec.on_conflict == "update":
-        merged = target.join(one.select(*keys), keys, "left_anti").unionByName(one)
+        merged = _matching(target, one, keys, "left_anti").unionByName(one)
     elif spec.on_conflict == "ignore":
         merged = target.unionByName(staged_new)
     else:

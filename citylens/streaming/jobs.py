@@ -2,8 +2,8 @@
 monthly traffic aggregates maintained from the traffic facts.
 
 All three keep their progress in a checkpoint folder, so a stopped query
-resumes where it left off; duplicates are dropped within an event-time
-watermark, which bounds the state kept for them.
+resumes where it left off. The aggregates drop duplicates within an event-time
+watermark, which bounds the state kept for them; ingestion keeps every request.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from citylens.plans.views import time_months
 from citylens.session import new_work_path
 from citylens.streaming.sinks import KeyedTable, read_stream
 
-#: How far behind the newest event a late request may arrive and still count.
+#: How far behind the newest event a late request may arrive and still be counted in its window.
 LOG_LATENESS = "45 minutes"
 #: How long after landing an exact copy of a traffic row may be delivered again.
 TRAFFIC_COPY_DELAY = "1 day"
@@ -37,10 +37,10 @@ def ingest_api_log(spark: SparkSession, base: str, target: str, checkpoint: str,
     """Append the request log, deduplicated by request_id, to a table partitioned by day.
 
     The file sink with a checkpoint commits each micro-batch exactly once, so a
-    restart neither loses nor repeats rows.
+    restart neither loses nor repeats rows. Requests count however late they
+    arrive, so the state keeps every id seen: use the RocksDB state store for long logs.
     """
-    s = (read_stream(spark, base, "api_log").withWatermark("ts", LOG_LATENESS)
-         .dropDuplicatesWithinWatermark(["request_id"])
+    s = (read_stream(spark, base, "api_log").dropDuplicates(["request_id"])
          .withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))))
     s = s.select("request_id", "ts", "day", "method", "endpoint", "status", "duration_ms", "objective",
                  "model_version", "input_json", "output_json")

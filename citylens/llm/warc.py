@@ -64,11 +64,12 @@ def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     size = F.octet_length("payload")
-    marked = pages.select("page_id", F.sha1("payload").alias("digest"), size.alias("size"))
+    marked = pages.select("page_id", "digest", size.alias("size"))
     firsts = (marked.where("page_id is not null").where(F.col("size") >= least).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").drop("last"))
-    revisits = marked.where(F.col("size") >= least).join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
+    revisits = marked.where(F.col("size") >= least).join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
 
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     low = low or 0
@@ -77,7 +78,8 @@ def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:
     before = F.sum("bytes").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
     shards = (pages.groupBy(step.alias("step")).agg(F.sum(size).alias("bytes"))
               .select("step", F.floor(F.coalesce(before, F.lit(0)) / F.lit(shard_bytes)).alias("shard")))
-    placed = pages.join(revisits, "page_id", "left").withColumn("step", step).join(F.broadcast(shards), "step").drop("step")
+    # revisits travel as short rows ahead of their page, so that payloads are shuffled only once
+    placed = pages.unionByName(revisits, allowMissingColumns=True).withColumn("step", step).join(F.broadcast(shards), "step").drop("step")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = folder(target)
@@ -85,6 +87,7 @@ def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:
         attempt = uuid.uuid4().hex
         shard = part = records = size = 0
         out = check = None
+        known: dict[tuple, int] = {}
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -93,22 +96,27 @@ def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:
             return pa.RecordBatch.from_pydict({"shard": [shard], "file": [name], "records": [records], "bytes": [size], "sha256": [check.hexdigest()]})
 
         for batch in batches:
-            for page, url, payload, first, home in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "first", "shard"))):
-                home = home.as_py()
+            for page, url, payload, digest, first, home in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "digest", "first", "shard"))):
+                home, key = home.as_py(), (page.as_py(), digest.as_py())
+                if first.is_valid:
+                    if known and next(iter(known))[0] != key[0]:
+                        known.clear()
+                    known[key] = first.as_py()
+                    continue
                 if out and (home != shard or size >= file_bytes):
                     yield close()
                     part, out = (part + 1 if home == shard else 0), None
                 if not out:
                     shard, records, size, check = home, 0, 0, hashlib.sha256()
                     out = system.open_output_stream(f"{path}/pages-{shard:06d}-{part:05d}.warc.gz.{attempt}", compression=None)
-                data = record(page.as_py(), url.as_py(), payload.as_py(), first.as_py(), date)
+                data = record(key[0], url.as_py(), payload.as_py(), known.get(key), date)
                 out.write(data)
                 check.update(data)
                 records, size = records + 1, size + len(data)
         if out:
             yield close()
 
-    manifest = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "url").mapInArrow(write, MANIFEST)
+    manifest = placed.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("first").isNull(), "url", "digest").mapInArrow(write, MANIFEST)
     manifest.write.parquet(f"{target}/_manifest")
     return spark.read.parquet(f"{target}/_manifest")
 

@@ -171,6 +171,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert (r["payload_bytes"], r["refers_to"]) == (len(text), None if home == r["page_id"] else home)
 
 
+def test_archives_tell_rows_with_one_id_apart(spark, tmp_path):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "a"), (3, "b"), (None, "a"), (None, None), (4, "")]
+    manifest = write_archives(spark.createDataFrame([(n, None, h) for n, h in rows], "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = [(r["page_id"] or 0, r["payload_bytes"], r["refers_to"] or 0) for r in read_archives(manifest, str(tmp_path / "w")).collect()]
+    assert sorted(got) == [(0, 0, 0), (0, 1, 0), (1, 1, 0), (2, 1, 0), (2, 1, 1), (2, 1, 1), (3, 1, 2), (4, 0, 0)]
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     streams = {"a.bin": [5, 6, 0, 0, 7, 8, 9, 1, 2, 3, 4, 5, 6, 0, 3], "b.bin": [0], "c.bin": []}
     for name, ids in streams.items():

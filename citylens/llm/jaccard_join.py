@@ -129,8 +129,8 @@ def records(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(write, RECORD)
 
 
-def family_blocks(rows: DataFrame) -> DataFrame:
-    """Distinct sets with the blocks (family, i, j) in which they meet every partner they can have.
+def family_blocks(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of distinct sets with the blocks (family, i, j) in which they meet every partner they can have.
 
     A set's home is the family of the set it shares most prefix tokens with,
     the smallest one for each token. It also visits each other
@@ -152,7 +152,7 @@ def family_blocks(rows: DataFrame) -> DataFrame:
     met = (visits.join(parts.drop("members"), "family").withColumn("own", own)
            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
            .select("node", "family", "own", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j")))
-    sets = rows.where("prefix is not null").select("node", "n_shingles", "matches", "prefix", "tokens").dropDuplicates(["node"])
+    sets = rows.where("prefix is not null").select("node", *columns).dropDuplicates(["node"])
     return sets.join(met, "node")
 
 
@@ -194,7 +194,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -
                 a, b = star_links(node[sides[i]["at"]][left], node[sides[j]["at"]][right])
                 yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    links = family_blocks(rows).repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(compare, "a long, b long")
+    links = family_blocks(rows, ["n_shingles", "matches", "prefix", "tokens"]).repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(compare, "a long, b long")
     classes = connected_components(links)
     least = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     known = least.join(classes, "node")

@@ -1,8 +1,13 @@
 """Rows that production data has and the sample tables lack."""
 
 import datetime as dt
+import random
 
-from citylens.plans import monitoring, quality, routes
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+
+from citylens.plans import monitoring, quality, requests, routes, svr
 from citylens.plans.staging import LoadSpec, merge_staged
 
 
@@ -29,3 +34,31 @@ def test_null_profile_of_an_empty_table(spark, tables):
 def test_clusters_with_one_centroid(spark):
     points = spark.createDataFrame([(0, -1.0), (0, 1.0), (1, -2.0), (1, 2.0)], "label int, x double")
     assert routes.davies_bouldin(points, "label", ["x"]).first()[0] == float("inf")
+
+
+def test_nearest_speeds_against_all_rows(spark):
+    draw = random.Random(4)
+    rows = [(n, draw.choice("ab"), draw.randrange(12) / 2, draw.random() * 9, draw.random()) for n in range(90)]
+    asked = [("r1", " A", 2.25), ("r2", "b", 3.0), ("r3", "b", 3.0), ("r4", "a", -50.0), ("r5", "a", 1e300), ("r6", "c", 1.0)]
+    got = requests.nearest_speed_profiles(spark.createDataFrame(asked, "request_id string, ville string, vitesse double"), spark.createDataFrame(
+        rows, "circulation_id long, city string, vitesse double, temps_trajet_min double, congestion double"), k=20).collect()
+    assert sorted(r["request_id"] for r in got) == ["r1", "r2", "r3", "r4", "r5"]
+    for r in got:
+        city, speed = next((c.strip().lower(), v) for i, c, v in asked if i == r["request_id"])
+        near = sorted((x for x in rows if x[1] == city), key=lambda x: (abs(x[2] - speed), x[0]))[:20]
+        assert r["n_rows"] == 20 and r["temps_mean"] == pytest.approx(sum(x[3] for x in near) / 20)
+
+
+def test_regression_within_a_tube(spark):
+    def fit(x, y):
+        rows = spark.createDataFrame([(Vectors.dense([float(a)]), float(b)) for a, b in zip(x, y)], ["features", "y"])
+        model = svr.fit_linear_svr(rows, "y", c=1.0, epsilon=0.1)
+        return model.weights[0], model.intercept
+
+    x = np.linspace(-1, 1, 21)
+    assert fit(x, 5 + 0.09 * x)[0] == pytest.approx(0, abs=1e-9)
+
+    y = 2 * x + np.where(np.arange(21) == 3, 30, 0)
+    loss = lambda w, b: w * w / 2 + np.maximum(np.abs(np.multiply.outer(w, x) + np.asarray(b)[..., None] - y) - 0.1, 0).sum(-1)
+    w, b = np.meshgrid(np.linspace(0, 4, 401), np.linspace(-2, 2, 401))
+    assert loss(*fit(x, y)) <= loss(w, b).min() + 0.02

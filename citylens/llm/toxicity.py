@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ SAMPLE = (3000, 1000)
 LEAST_WEIGHT = 0.1
 #: Words in a chain. Longer texts are tagged in several.
 CHAIN = 64
+#: Chains that advance together, so that fitting holds little more than the words themselves.
+TOGETHER = 4096
 STEPS, RATE, DECAY = 40, 0.5, 1e-7
 TOXIC = 0.7
 
@@ -80,8 +83,8 @@ def label_words(codes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.nd
     """
     count, bad = int(codes.max()) + 1, toxic[text]
     before = np.roll(codes[:, 0], 1)
-    hits = np.bincount(np.unique((before[:, None] * count + codes)[bad]) % count, minlength=count)
-    clean = np.bincount(codes[~bad].ravel(), minlength=count)
+    hits = np.bincount(np.unique(before[bad, None].astype(np.int64) * count + codes[bad]) % count, minlength=count)
+    clean = sum(np.bincount(column[~bad], minlength=count) for column in codes.T)
     enough = np.log(max(2, count)) / -np.log(max(1, toxic.sum()) / (len(toxic) + 1))
     telling = (hits >= max(2, enough)) & (clean == 0)
     return telling[codes].any(1) & bad
@@ -89,8 +92,11 @@ def label_words(codes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.nd
 
 def fit_tagger(words: Words, codes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
     """(features, weights, bias, moves) that make the labelled words most likely, by gradient steps on the chains."""
-    used, at = np.unique(codes, return_inverse=True)
-    at = at.reshape(codes.shape)
+    at, used = pd.factorize(codes.ravel())
+    order = np.argsort(used)
+    rank = np.empty(len(used), np.int32)
+    rank[order] = np.arange(len(used), dtype=np.int32)
+    used, at = used[order], rank[at].reshape(codes.shape)
     truth = label_words(at, words.text_of(), toxic)
     places, inside = chains(words)
     marks, follows = truth[places], inside[:, 1:]
@@ -99,11 +105,15 @@ def fit_tagger(words: Words, codes: np.ndarray, toxic: np.ndarray) -> tuple[np.n
     value[-5] = -3.0
     mean, square, chance = np.zeros_like(value), np.zeros_like(value), np.zeros(len(codes))
     for n in range(1, STEPS + 1):
-        lean = value[at].sum(1) + value[-5]
-        found, expected = forward_backward(np.where(inside, lean[places], 0.0), inside, value[-4:].reshape(2, 2))
-        chance[places[inside]] = found[inside]
+        lean = sum(value[column] for column in at.T) + value[-5]
+        expected = np.zeros((2, 2))
+        for low in range(0, len(places), TOGETHER):
+            here, real = places[low:low + TOGETHER], inside[low:low + TOGETHER]
+            found, moved = forward_backward(np.where(real, lean[here], 0.0), real, value[-4:].reshape(2, 2))
+            chance[here[real]] = found[real]
+            expected += moved
         miss = truth - chance
-        slope = np.concatenate([np.bincount(at.ravel(), np.repeat(miss, at.shape[1]), len(used)), [miss.sum()], (observed - expected).ravel()])
+        slope = np.concatenate([sum(np.bincount(column, miss, len(used)) for column in at.T), [miss.sum()], (observed - expected).ravel()])
         slope = slope / len(codes) - DECAY * value
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         value += RATE * mean / (1 - 0.9 ** n) / (np.sqrt(square / (1 - 0.99 ** n)) + 1e-6)

@@ -15,7 +15,7 @@ from citylens.llm.text import groups, mix, shingle_sets, slices, split_words, wo
 from citylens.operators.components import connected_components, star_links
 from citylens.session import materialize
 
-#: Prefix tokens that a pair must share; each text takes the cheapest.
+#: Prefix tokens that a pair must share; each text takes the cheapest that its linked sets can reach.
 MATCHES = (1, 2, 4, 8, 16)
 #: Cost of one more prefix token, in candidates verified.
 TOKEN_COST = 8
@@ -36,12 +36,15 @@ def choose_prefix(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> tu
     Sorted by frequency, a set's first ``size - needed + m`` tokens hold at
     least m of those it shares with a linked set. More matches need a longer
     prefix but leave fewer candidates: with F occurrences of the prefix tokens
-    elsewhere, at most F / m sets share m of them. The m of least total cost wins.
+    elsewhere, at most F / m sets share m of them. The m of least total cost
+    wins, among those that every linked set can reach: a set may share no more
+    than ``needed`` tokens with it.
     """
     order = np.lexsort((tokens, frequency))
-    free = len(tokens) - needed(len(tokens), percent)
+    least = needed(len(tokens), percent)
+    free = len(tokens) - least
     total = np.cumsum(frequency[order])
-    best = min(MATCHES, key=lambda m: TOKEN_COST * m + total[min(free + m, len(order)) - 1] / m)
+    best = min((m for m in MATCHES if m <= least), key=lambda m: TOKEN_COST * m + total[free + m - 1] / m)
     prefix = order[:free + best]
     return best, tokens[prefix[frequency[prefix] > 0]]
 

@@ -82,6 +82,20 @@ def test_near_duplicate_classes(docs, texts):
     assert got == {n: (len(sets[n]), root[n]) for n in sets}
 
 
+def test_near_copies_of_short_texts_in_large_groups(spark):
+    """Short texts that hundreds of documents hold, each with a word appended in as many others."""
+    variants = []
+    for count in (8, 12, 16, 20, 23):
+        text = prose(count)
+        variants += [text, text + prose(1)]
+    sets = [shingles(" ".join(v)) for v in variants]
+    first = [min(m for m in range(len(sets)) if similar(sets[n], sets[m])) for n in range(len(sets))]
+    assert first == [0, 0, 2, 2, 4, 4, 6, 6, 8, 8]
+    rows = [(n, " ".join(variants[n % len(variants)])) for n in range(300 * len(variants))]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {n: first[n % len(variants)] for n, _ in rows}
+
+
 def test_repeated_lines(docs, texts):
     seen = []
     got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()}

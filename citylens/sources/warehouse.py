@@ -55,6 +55,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "trace_exports": _schema(("export_id", _L), ("session_id", _S), ("file_name", _S),
                              ("exported_at", T.TimestampType()),
                              ("events", T.ArrayType(TRACE_EVENT))),
+    "staging_zones": _schema(("zone_id", _L), ("zone_nom", _S)),
+    "staging_incidents": _schema(("staging_id", _L), ("accident_id", _L), ("type", _S), ("gravite", _S),
+                                 ("crime_id", _L), ("categorie", _S), ("periode_mois", _S)),
+    "staging_trafic": _schema(("staging_id", _L), ("zone_id", _L), ("accident_id", _L), ("crime_id", _L),
+                              ("volume", _D), ("taux_1000", _D), ("date", T.DateType())),
 }
 
 #: The warehouse tables the health checks look at.

@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+def byte_values(fold_case: bool) -> np.ndarray:
     code = np.arange(256, dtype=np.uint64)
     if fold_case:
         code[65:91] += np.uint64(32)
@@ -36,13 +36,13 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 
 
 def _letter_values() -> np.ndarray:
-    values = _byte_values(True)
+    values = byte_values(True)
     values[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
     return values
 
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-PLAIN, FOLDED, LETTERS = _byte_values(False), _byte_values(True), _letter_values()
+PLAIN, FOLDED, LETTERS = byte_values(False), byte_values(True), _letter_values()
 #: A factor for each position in a word; positions repeat after 4096 bytes with another multiplier.
 PLACE = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
@@ -86,10 +86,10 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 3
             a = b
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of every text in the column."""
+def split_words(texts: pa.Array, gaps: np.ndarray = SPACE) -> Words:
+    """Find the words of every text in the column; ``gaps`` says of each byte value whether it separates words."""
     data, bounds = raw_bytes(texts)
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     full = bounds[1:] > bounds[:-1]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -102,12 +102,12 @@ def split_words(texts: pa.Array) -> Words:
 
 def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of every word; ``fold_case`` makes A-Z equal to a-z."""
-    return mix(_word_sums(words, FOLDED if fold_case else PLAIN) + (words.end - words.start).astype(np.uint64))
+    return mix(word_sums(words, FOLDED if fold_case else PLAIN) + (words.end - words.start).astype(np.uint64))
 
 
 def bare_word_hashes(words: Words) -> np.ndarray:
     """As ``word_hashes`` with A-Z folded and ASCII punctuation after a word left out."""
-    return mix(_word_sums(words, LETTERS))
+    return mix(word_sums(words, LETTERS))
 
 
 def beginnings(words: Words, length: int) -> np.ndarray:
@@ -120,7 +120,8 @@ def beginnings(words: Words, length: int) -> np.ndarray:
     return out
 
 
-def _word_sums(words: Words, table: np.ndarray) -> np.ndarray:
+def word_sums(words: Words, table: np.ndarray) -> np.ndarray:
+    """Sum each word's byte values, weighted by position; ``table`` has 0 for bytes between words."""
     out = np.empty(len(words.start), np.uint64)
     a = 0
     while a < len(out):
@@ -129,7 +130,7 @@ def _word_sums(words: Words, table: np.ndarray) -> np.ndarray:
         high, begin = words.end[b - 1], words.start[a:b] - low
         place = np.arange(high - low) - np.repeat(begin, np.diff(begin, append=high - low))
         value = table[words.data[low:high]] * PLACE[place & 4095]
-        if b == a + 1:
+        if place.max() > 4095:
             value *= (place.astype(np.uint64) >> np.uint64(12)) * np.uint64(2) + np.uint64(1)
         out[a:b] = np.add.reduceat(value, begin)
         a = b

@@ -16,6 +16,7 @@ from citylens.session import materialize
 #: Bytes between words, and those among them that also end a piece.
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 GAP = BREAK | np.isin(np.arange(256), [9, 32])
+LOWER = np.frombuffer(bytes(range(256)).lower().replace(b"\t", b" "), np.uint8)
 FOLDED = np.where(GAP, np.uint64(0), byte_values(True))
 #: Bytes of text that one step reads, and phrase occurrences that one summary covers, about.
 CHUNK_BYTES, PART_MASS = 8 << 20, 20_000_000
@@ -23,6 +24,7 @@ CHUNK_BYTES, PART_MASS = 8 << 20, 20_000_000
 CODE_BITS = 27
 #: Counters of a summary for each one that the guarantee needs; more leave fewer rare phrases among the survivors.
 SPARE = 4
+COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("count", pa.int64())])
 
 
 class Phrases:
@@ -43,9 +45,15 @@ class Phrases:
         at = np.flatnonzero(self.piece[:count] == self.piece[length - 1:])
         return at, mix(rolling(self.hashes, length)[at] + self.salt[at])
 
-    def spelled(self, first: int, length: int) -> str:
-        places = zip(self.words.start[first:first + length].tolist(), self.words.end[first:first + length].tolist())
-        return b" ".join(self.words.data[a:b].tobytes() for a, b in places).lower().decode()
+    def spelled(self, first: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words that start at the words ``first``, A-Z folded, with single spaces."""
+        words = (first[:, None] + np.arange(length)).ravel()
+        size = self.words.end[words] - self.words.start[words]
+        size[np.arange(len(size)) % length < length - 1] += 1
+        ends = np.cumsum(size)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.words.start[words] - ends + size, size)
+        bounds = np.append(0, ends[length - 1::length]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(LOWER[self.words.data[at]]))
 
 
 def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +96,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     1. Chunks of documents send hashes of their phrases with counts, packed, to the part that each hash falls in.
        A part merges them into a summary with more counters than its mass divided by ``least``,
        so no frequent phrase is lost, and tells each chunk which of its hashes survive.
-    2. Chunks spell and count their surviving phrases exactly.
+    2. Chunks spell and count their surviving phrases exactly. Counts travel packed to the parts, which add them up.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, size // CHUNK_BYTES)
@@ -146,25 +154,37 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     def spell(table: pa.Table, answers: pa.Table) -> pa.Table:
         phrases, langs = Phrases(table), np.array(table.column("lang").to_pylist(), object)
         known = np.sort(np.frombuffer(b"".join(answers.column("cells").to_pylist()), np.uint64))
-        text, rows = phrases.words.text_of(), []
-        for lang in set(langs):
-            rows.append((lang, "", 0, int(phrases.words.counts()[langs == lang].sum())))
+        text, mine = phrases.words.text_of(), sorted(set(langs))
+        total = [int(phrases.words.counts()[langs == lang].sum()) for lang in mine]
+        parts = [(np.zeros(len(mine), np.int64), mine, pa.array([""] * len(mine)), np.zeros(len(mine), np.int32), total)]
         for length in range(1, longest + 1) if len(known) else ():
             at, hashes = phrases.of_length(length)
             cells = hashes >> shift
             hit = known[np.minimum(np.searchsorted(known, cells), len(known) - 1)] == cells
-            _, first, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
+            same, first, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
             first = at[hit][first]
-            rows += [(lang, phrases.spelled(k, length), length, n) for lang, k, n in zip(langs[text[first]], first.tolist(), counts.tolist())]
-        lang, phrase, words, count = zip(*rows)
-        return pa.table({"lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.string()),
-                         "words": pa.array(words, pa.int32()), "count": pa.array(count, pa.int64())})
+            part = (same >> shift >> np.uint64(CODE_BITS)).astype(np.int64)
+            parts.append((part, langs[text[first]], phrases.spelled(first, length), np.full(len(first), length, np.int32), counts))
+        part, *columns = (pa.concat_arrays([pa.array(c, t) for c in column]) for column, t in zip(zip(*parts), (pa.int64(), *COUNTED.types)))
+        order = np.argsort(part.to_numpy(), kind="stable")
+        part = part.to_numpy()[order]
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        return pa.table({"part": part[cuts[:-1]]} | {
+            f.name: pa.ListArray.from_arrays(cuts.astype(np.int32), c.take(pa.array(order))) for f, c in zip(COUNTED, columns)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, ["part"]):
+            flat = pa.table([table.column(c).combine_chunks().flatten() for c in COUNTED.names], schema=COUNTED)
+            found = flat.group_by(COUNTED.names[:3]).aggregate([("count", "sum")]).select([0, 1, 2, 3]).rename_columns(COUNTED.names)
+            kept = (found.column("words").to_numpy() == 0) | (found.column("count").to_numpy() >= least)
+            yield from found.filter(pa.array(kept)).to_batches()
 
     packed = (chunked.sortWithinPartitions("chunk")
               .mapInArrow(send, "part long, chunk long, distinct long, steps binary, often binary, counts binary"))
     answers = packed.repartition("part").sortWithinPartitions("part").mapInArrow(survive, "chunk long, cells binary")
-    found = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(spell, "lang string, phrase string, words int, count long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where((F.col("words") == 0) | (F.col("count") >= least))
+    found = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        spell, "part long, lang array<string>, phrase array<string>, words array<int>, count array<long>")
+    return found.repartition("part").sortWithinPartitions("part").mapInArrow(add, "lang string, phrase string, words int, count long")
 
 
 def mine_phrases(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, share: int = 100) -> DataFrame:

@@ -147,16 +147,20 @@ def prediction_confidence(spark: SparkSession, base: str) -> DataFrame:
     return predict_rows(log_rows(spark, base)).select("request_id", "objective", confidence().alias("confidence"))
 
 
-def health_rows(spark: SparkSession, base: str) -> DataFrame:
-    """All per-request gauges with the baselines of the request's objective."""
-    pr = predict_rows(log_rows(spark, base))
-    h = pr.select("request_id", "objective", "ts", "duration_ms", missing_ratio().alias("missing_ratio"),
+def gauges(predict: DataFrame) -> DataFrame:
+    """All per-request gauges of prediction requests, with the baselines of each request's objective."""
+    h = predict.select("request_id", "objective", "ts", "duration_ms", missing_ratio().alias("missing_ratio"),
                   drift_score().alias("drift_score"), freshness_seconds().alias("freshness_s"),
                   confidence().alias("confidence"))
     return h.select("*", _by_objective({o: F.lit(b[0]) for o, b in BASELINES.items()}).alias("baseline_confidence"),
                     _by_objective({o: F.lit(b[1]) for o, b in BASELINES.items()}).alias("baseline_latency_s"))
 
 
+def health_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The gauges of all logged prediction requests."""
+    return gauges(predict_rows(log_rows(spark, base)))
+
+
 def alert_events(health: DataFrame) -> DataFrame:
     """One event per request and rule broken (latency, confidence, drift, missing)."""
     latency = F.col("duration_ms") / 1000.0
@@ -247,89 +251,6 @@ def request_counts(log: DataFrame, minutes: int = 5) -> DataFrame:
                     "n_requests", "n_errors", (F.col("n_requests") / (minutes * 60.0)).alias("rate_per_s"))
 
 
-# --- sustained alerts ---------------------------------------------------------------------
-
-#: Alert rules: name, severity, and the threshold on their signal.
-ALERT_RULES = [
-    ("HighLatencyP95", "warning"), ("HighErrorRate", "critical"), ("ConfidenceDrop", "warning"),
-    ("DataDrift", "warning"), ("MissingValues", "warning"), ("AccuracyDrop", "critical"),
-]
-P95_LIMIT_S = 1.0
-ERROR_RATE_LIMIT = 0.05
-ACCURACY_DROP_LIMIT = 0.05
-
-
-def alert_signals(spark: SparkSession, base: str, tick_seconds: int = 10) -> DataFrame:
-    """Every rule's signal and condition at each evaluation tick: (rule, key, tick, value, firing).
-
-    Service rules (p95 latency and error rate over the trailing 2 minutes) are
-    sliding event-time windows ending at each tick; model rules take each
-    objective's latest gauge as of the tick (an as-of fill by window, not a
-    join). Accuracy is never observed in the log, so its rule has no signal.
-    """
-    log = log_rows(spark, base)
-    slide = f"{tick_seconds} seconds"
-    x = log.where(F.col("endpoint") != "/metrics").withColumn("lat", F.col("duration_ms") / 1000.0)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.count_if(F.col("lat") <= b).alias(f"c{i}") for i, b in enumerate(LATENCY_BUCKETS)]
-    aggs += [F.count_if(F.col("lat") <= 0).alias("c_zero")]
-    lat = x.groupBy(F.window("ts", "2 minutes", slide).alias("w")).agg(*aggs)
-    cum = [F.col(f"c{i}") for i in range(len(LATENCY_BUCKETS))] + [F.col("c_zero")]
-    p95 = lat.select(F.lit("HighLatencyP95").alias("rule"), F.lit("all").alias("key"), F.col("w.end").alias("tick"),
-                     p95_from_buckets(F.col("n"), cum).alias("value"))
-    err = log.groupBy(F.window("ts", "2 minutes", slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") >= 500).alias("e"))
-    err = err.select(F.lit("HighErrorRate").alias("rule"), F.lit("all").alias("key"), F.col("w.end").alias("tick"),
-                     ((F.col("e") / 120.0) / F.greatest(F.col("n") / 120.0, F.lit(1.0))).alias("value"))
-    h = health_rows(spark, base)
-    span = log.agg(F.min("ts").alias("a"), F.max("ts").alias("b"))
-    ticks = span.select(F.explode(F.sequence(
-        F.timestamp_seconds(F.ceil(F.unix_seconds("a") / tick_seconds) * tick_seconds),
-        F.timestamp_seconds(F.floor(F.unix_seconds("b") / tick_seconds) * tick_seconds),
-        F.expr(f"INTERVAL {tick_seconds} SECONDS"))).alias("tick"))
-    objectives = h.select("objective").distinct()
-    grid = objectives.crossJoin(ticks).select("objective", F.col("tick").alias("t"), F.lit(1).alias("is_tick"))
-    events = h.select("objective", F.col("ts").alias("t"), F.lit(0).alias("is_tick"), "confidence", "baseline_confidence",
-                      "drift_score", "missing_ratio")
-    both = events.unionByName(grid, allowMissingColumns=True)
-    w = Window.partitionBy("objective").orderBy("t", "is_tick").rowsBetween(Window.unboundedPreceding, 0)
-    filled = both.select("objective", "t", "is_tick", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in
-                                                        ["confidence", "baseline_confidence", "drift_score", "missing_ratio"]])
-    filled = filled.where(F.col("is_tick") == 1)
-    gauges = filled.select("objective", "t", F.explode(F.array(
-        F.struct(F.lit("ConfidenceDrop").alias("rule"), (F.col("baseline_confidence") - F.col("confidence")).alias("value")),
-        F.struct(F.lit("DataDrift").alias("rule"), F.col("drift_score").alias("value")),
-        F.struct(F.lit("MissingValues").alias("rule"), F.col("missing_ratio").alias("value")))).alias("g"))
-    gauges = gauges.select("g.rule", F.col("objective").alias("key"), F.col("t").alias("tick"), "g.value")
-    sig = p95.unionByName(err).unionByName(gauges)
-    limit = (F.when(F.col("rule") == "HighLatencyP95", P95_LIMIT_S).when(F.col("rule") == "HighErrorRate", ERROR_RATE_LIMIT)
-             .when(F.col("rule") == "ConfidenceDrop", CONFIDENCE_DROP).when(F.col("rule") == "DataDrift", DRIFT_LIMIT)
-             .when(F.col("rule") == "MissingValues", MISSING_LIMIT).otherwise(ACCURACY_DROP_LIMIT))
-    return sig.withColumn("firing", F.coalesce(F.col("value") > limit, F.lit(False)))
-
-
-def sustained_from_signals(signals: DataFrame, hold_seconds: int = 30) -> DataFrame:
-    """Alert episodes: runs of consecutive firing ticks lasting at least ``hold_seconds``."""
-    w = Window.partitionBy("rule", "key").orderBy("tick")
-    s = signals.withColumn("prev_tick", F.lag("tick").over(w)).withColumn("prev", F.lag("firing").over(w))
-    gap = (F.unix_seconds("tick") - F.unix_seconds("prev_tick")) > 10
-    s = s.withColumn("start", F.when(F.col("firing") & (~F.coalesce(F.col("prev"), F.lit(False)) | gap), 1).otherwise(0))
-    s = s.withColumn("run", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = s.where(F.col("firing")).groupBy("rule", "key", "run").agg(
-        F.min("tick").alias("started_at"), F.max("tick").alias("last_true"), F.max("value").alias("peak_value"))
-    held = runs.where(F.unix_seconds("last_true") - F.unix_seconds("started_at") >= hold_seconds)
-    sev = F.lit(None).cast("string")
-    for name, level in ALERT_RULES:
-        sev = F.when(F.col("rule") == name, F.lit(level)).otherwise(sev)
-    return held.select("rule", sev.alias("severity"), "key", "started_at",
-                       (F.col("started_at") + F.expr(f"INTERVAL {hold_seconds} SECONDS")).alias("fired_at"),
-                       (F.col("last_true") + F.expr("INTERVAL 10 SECONDS")).alias("resolved_at"), "peak_value")
-
-
-def sustained_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alert episodes of the six rules, each fired once its condition held 30 seconds without a break."""
-    return sustained_from_signals(alert_signals(spark, base))
-
-
 # --- gauge alerts on request events (batch and streaming) -------------------------------
 
 #: Rules on per-request gauges: name, severity, signal column and threshold.

@@ -52,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
                        ("endpoint", _S), ("status", _I), ("duration_ms", _D),
                        ("objective", _S), ("model_version", _S), ("input_json", _S),
                        ("output_json", _S)),
+    "prediction_feedback": _schema(("feedback_id", _L), ("request_id", _L), ("observed_at", T.TimestampType()),
+                                   ("correct", T.BooleanType())),
     "trace_exports": _schema(("export_id", _L), ("session_id", _S), ("file_name", _S),
                              ("exported_at", T.TimestampType()),
                              ("events", T.ArrayType(TRACE_EVENT))),

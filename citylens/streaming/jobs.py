@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.functions.cleaning import finite
-from citylens.plans.monitoring import request_counts
+from citylens.plans.alerts import alert_changes, all_signals, episodes_of
+from citylens.plans.monitoring import gauge_alerts_stream, gauge_signals, gauges, log_rows, predict_rows, request_counts
 from citylens.plans.views import time_months
 from citylens.session import new_work_path
 from citylens.streaming.sinks import KeyedTable, read_stream
@@ -21,6 +22,7 @@ from citylens.streaming.sinks import KeyedTable, read_stream
 LOG_LATENESS = "45 minutes"
 #: How long after landing an exact copy of a traffic row may be delivered again.
 TRAFFIC_COPY_DELAY = "1 day"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -106,21 +108,13 @@ def traffic_monthly_stream(spark: SparkSession, base: str, target: str | None =
 
 
 def gauge_alerts_streaming(spark: SparkSession, base: str, root: str, available_now: bool = True):
-    """Sustained gauge alerts computed from the request log read as a stream (append-only table)."""
-    from citylens.plans.monitoring import (BASELINES, confidence, drift_score, freshness_seconds,
-                                           gauge_alerts_stream, gauge_signals, missing_ratio, predict_rows)
+    """Sustained gauge alerts computed from the request log read as a stream (append-only table).
+
+    Requests that arrive more than ``LOG_LATENESS`` behind the newest one are left out.
+    """
     s = (read_stream(spark, base, "api_log").withWatermark("ts", LOG_LATENESS)
          .dropDuplicatesWithinWatermark(["request_id"]))
-    pr = predict_rows(s)
-    base_conf = F.lit(None).cast("double")
-    base_lat = F.lit(None).cast("double")
-    for obj, (c, lat) in BASELINES.items():
-        base_conf = F.when(F.col("objective") == obj, F.lit(c)).otherwise(base_conf)
-        base_lat = F.when(F.col("objective") == obj, F.lit(lat)).otherwise(base_lat)
-    h = pr.select("request_id", "objective", "ts", "duration_ms", missing_ratio().alias("missing_ratio"),
-                  drift_score().alias("drift_score"), confidence().alias("confidence"),
-                  base_conf.alias("baseline_confidence"), base_lat.alias("baseline_latency_s"))
-    alerts = gauge_alerts_stream(gauge_signals(h))
+    alerts = gauge_alerts_stream(gauge_signals(gauges(predict_rows(s))))
     w = alerts.writeStream.format("parquet").option("path", f"{root}/table").outputMode("append")
     _run(w, f"{root}/checkpoint", available_now)
     return spark.read.parquet(f"{root}/table")
@@ -130,3 +124,28 @@ def gauge_alert_stream(spark: SparkSession, base: str, target: str | None = None
     """Alerts fired from the request log read as a stream: a gauge rule held for 30 seconds of requests."""
     root = target or new_work_path(spark, "gauge_alert_stream")
     return gauge_alerts_streaming(spark, base, root).select("rule", "key", "started_at", "fired_at")
+
+
+def sustained_alerts_streaming(spark: SparkSession, base: str, root: str, available_now: bool = True) -> DataFrame:
+    """Firing and resolved alerts of all rules, appended to a table as the request log and the verdicts on predictions arrive.
+
+    The watermark closes windows ``LOG_LATENESS`` after the newest row; later rows are left out, and alerts are told
+    as soon as no row can change them. State holds open windows, recent ids and one run per rule and key.
+    """
+    log = read_stream(spark, base, "api_log").withWatermark("ts", LOG_LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    verdicts = (read_stream(spark, base, "prediction_feedback").withWatermark("observed_at", LOG_LATENESS)
+                .dropDuplicatesWithinWatermark(["feedback_id"]))
+    changes = alert_changes(all_signals(log, verdicts, log_rows(spark, base)))
+    w = changes.writeStream.format("parquet").option("path", f"{root}/table").outputMode("append")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _run(w, f"{root}/checkpoint", available_now)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    return spark.read.parquet(f"{root}/table")
+
+
+def sustained_alert_stream(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The alerts of all rules that the streamed request log has settled."""
+    return episodes_of(sustained_alerts_streaming(spark, base, target or new_work_path(spark, "sustained_alert_stream")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from citylens.operators.quantiles import exact_quantiles_multi
 from citylens.operators.rows import once_per
+from citylens.operators.silhouette import silhouette_from_sums
 from citylens.plans.views import route_rows, time_months
 from citylens.session import materialize
 from citylens.sources.warehouse import read_table
@@ -209,19 +210,6 @@ def _clustered_segments(spark: SparkSession, base: str) -> DataFrame:
         "segment_id", "cluster", *[f"z_{c}" for c in PROFILE_FEATURES]))
 
 
-def silhouette_from_sums(sums: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """Mean silhouette from per-point, per-cluster distance sums."""
-    own = sums.where(F.col(label_col) == F.col("other_label")).select(
-        id_col, label_col, F.when(F.col("n") > 1, F.col("dist_sum") / (F.col("n") - 1)).alias("a"),
-        (F.col("n") == 1).alias("single"))
-    other = sums.where(F.col(label_col) != F.col("other_label")).groupBy(id_col).agg(
-        F.min(F.col("dist_sum") / F.col("n")).alias("b"))
-    j = own.join(other, id_col, "left")
-    s = F.when(F.col("single") | F.col("b").isNull(), F.lit(0.0)).otherwise(
-        F.when(F.greatest("a", "b") > 0, (F.col("b") - F.col("a")) / F.greatest("a", "b")).otherwise(0.0))
-    return j.agg(F.avg(s).alias("silhouette"))
-
-
 def davies_bouldin(points: DataFrame, label_col: str, features: list[str]) -> DataFrame:
     """Davies-Bouldin index: mean over clusters of the worst (s_i + s_j) / d(c_i, c_j).
 

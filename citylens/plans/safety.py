@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citylens.functions.cleaning import NUMBER_PATTERN
 from citylens.functions.labels import severity_label, severity_score
 from citylens.functions.payload import integer, is_missing, number, parse_object, text
-from citylens.operators.quantiles import exact_quantiles, exact_quantiles_multi, running_totals, value_ranks
+from citylens.operators.quantiles import exact_quantiles, exact_quantiles_multi, fit_scales, running_totals, value_ranks
 from citylens.operators.rows import once_per
 from citylens.plans import views
 from citylens.session import materialize
@@ -123,25 +123,13 @@ def risk_features_wide(star: DataFrame, labels: DataFrame) -> tuple[DataFrame, l
     (``column`` or ``column=value``).
     """
     rows = materialize(star.join(labels.select("safety_id", "label"), "safety_id"))
-    num = rows.select("safety_id", "label", *[F.col(c).cast("double").alias(c) for c in RISK_NUMERIC],
-                      *RISK_CATEGORIES)
-    med = exact_quantiles_multi(num, RISK_NUMERIC, [0.5])
-    filled = num.crossJoin(F.broadcast(materialize(med))).select(
-        "safety_id", "label", *RISK_CATEGORIES,
-        *[F.coalesce(F.col(c), F.col(f"{c}_q500")).alias(c) for c in RISK_NUMERIC])
-    bounds = exact_quantiles_multi(filled, RISK_NUMERIC, [0.01, 0.99])
-    clipped = filled.crossJoin(F.broadcast(materialize(bounds))).select(
-        "safety_id", "label", *RISK_CATEGORIES,
-        *[F.least(F.greatest(F.col(c), F.col(f"{c}_q010")), F.col(f"{c}_q990")).alias(c) for c in RISK_NUMERIC])
-    spread = exact_quantiles_multi(clipped, RISK_NUMERIC, [0.25, 0.5, 0.75])
     modes = rows.agg(*[F.mode(c, True).alias(f"{c}_mode") for c in RISK_CATEGORIES])
-    scaled = clipped.crossJoin(F.broadcast(materialize(spread))).crossJoin(F.broadcast(modes))
     cols = []
-    for i, c in enumerate(RISK_NUMERIC):
-        rng = F.col(f"{c}_q750") - F.col(f"{c}_q250")
-        cols.append(((F.col(c) - F.col(f"{c}_q500")) / F.when(rng == 0, 1.0).otherwise(rng)).alias(f"f{i}"))
+    for i, (c, fit) in enumerate(fit_scales(rows, RISK_NUMERIC).items()):
+        clipped = F.least(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(fit.fill)), F.lit(fit.low)), F.lit(fit.high))
+        cols.append(((clipped - fit.q500) / ((fit.q750 - fit.q250) or 1.0)).alias(f"f{i}"))
     filled_cats = [F.coalesce(F.col(c), F.col(f"{c}_mode")).alias(c) for c in RISK_CATEGORIES]
-    wide = materialize(scaled.select("safety_id", "label", *cols, *filled_cats))
+    wide = materialize(rows.crossJoin(F.broadcast(modes)).select("safety_id", "label", *cols, *filled_cats))
     levels = wide.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in RISK_CATEGORIES]).first()
     names = list(RISK_NUMERIC)
     ind = []

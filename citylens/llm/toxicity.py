@@ -22,6 +22,8 @@ CHAIN = 64
 TOGETHER = 4096
 STEPS, RATE, DECAY = 40, 0.5, 1e-7
 TOXIC = 0.7
+#: What makes a feature toxic: its share of places in toxic texts, and how often chance may find one.
+SHARE, CHANCE = 0.8, 0.05
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -77,16 +79,19 @@ def label_words(codes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.nd
     """Which words of the labelled texts are toxic, as far as the texts' labels tell.
 
     ``codes`` numbers the features of each word, ``text`` is each word's text. A
-    feature marks toxic words if it occurs in toxic texts only, and after so
-    many different words that chance explains it for less than one feature in
-    all. Copies of a text repeat the words before, so they count once.
+    feature marks toxic words if at least ``SHARE`` of its places are in toxic texts and chance
+    would bring one such feature about in no more than ``CHANCE`` fits. A few wrong labels change neither.
+    Copies of a text repeat the words before, so they count once.
     """
     count, bad = int(codes.max()) + 1, toxic[text]
-    before = np.roll(codes[:, 0], 1)
-    hits = np.bincount(np.unique(before[bad, None].astype(np.int64) * count + codes[bad]) % count, minlength=count)
-    clean = sum(np.bincount(column[~bad], minlength=count) for column in codes.T)
-    enough = np.log(max(2, count)) / -np.log(max(1, toxic.sum()) / (len(toxic) + 1))
-    telling = (hits >= max(2, enough)) & (clean == 0)
+    before = np.roll(codes[:, 0], 1).astype(np.int64)
+    hits, clean = (np.bincount(np.unique(before[side, None] * count + codes[side]) % count, minlength=count) for side in (bad, ~bad))
+    places = np.maximum(hits + clean, 1)
+    share, usual = hits / places, max(hits.sum(), 1) / max(places.sum(), 2)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # how far the share is from the usual one, so that chance is below exp(-places * surprise)
+        surprise = share * np.log(share / usual) + np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - usual)), 0)
+    telling = (share >= SHARE) & (places * surprise > np.log(count / CHANCE))
     return telling[codes].any(1) & bad
 
 

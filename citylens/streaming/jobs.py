@@ -1,9 +1,9 @@
 """Streaming jobs: request-log ingestion, windowed request counts and the
 monthly traffic aggregates maintained from the traffic facts.
 
-All three keep their progress in a checkpoint folder, so a stopped query
+All keep their progress in a checkpoint folder, so a stopped query
 resumes where it left off. The aggregates drop duplicates within an event-time
-watermark, which bounds the state kept for them; ingestion keeps every request.
+watermark, which bounds the state kept for them; ingestion keeps no state.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from citylens.plans.alerts import alert_changes, all_signals, episodes_of
 from citylens.plans.monitoring import gauge_alerts_stream, gauge_signals, gauges, log_rows, predict_rows, request_counts
 from citylens.plans.views import time_months
 from citylens.session import new_work_path
-from citylens.streaming.sinks import KeyedTable, read_stream
+from citylens.streaming.sinks import KeyedTable, append_new, read_stream
 
 #: How far behind the newest event a late request may arrive and still be counted in its window.
 LOG_LATENESS = "45 minutes"
@@ -36,18 +36,16 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def ingest_api_log(spark: SparkSession, base: str, target: str, checkpoint: str,
                    available_now: bool = True):
-    """Append the request log, deduplicated by request_id, to a table partitioned by day.
+    """Append the request log, once per request_id, to a table partitioned by day.
 
-    The file sink with a checkpoint commits each micro-batch exactly once, so a
-    restart neither loses nor repeats rows. Requests count however late they
-    arrive, so the state keeps every id seen: use the RocksDB state store for long logs.
+    Each micro-batch is checked against the stored requests of its days, so requests count however late they arrive, a batch that is
+    delivered again changes nothing, and the stream keeps no state.
     """
-    s = (read_stream(spark, base, "api_log").dropDuplicates(["request_id"])
+    s = (read_stream(spark, base, "api_log")
          .withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))))
     s = s.select("request_id", "ts", "day", "method", "endpoint", "status", "duration_ms", "objective",
                  "model_version", "input_json", "output_json")
-    return _run(s.writeStream.format("parquet").option("path", target).partitionBy("day").outputMode("append"),
-                checkpoint, available_now)
+    return _run(s.writeStream.foreachBatch(lambda batch, _: append_new(batch, target, "request_id", "day")), checkpoint, available_now)
 
 
 def api_log_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -61,7 +59,7 @@ def api_log_ingest(spark: SparkSession, base: str, target: str | None = None) ->
 
 def count_requests_stream(spark: SparkSession, base: str, root: str, available_now: bool = True):
     """Streaming request and error counts per endpoint and 5-minute window, upserted by key."""
-    table = KeyedTable(f"{root}/table", ["endpoint", "window_start"])
+    table = KeyedTable(f"{root}/table", ["endpoint", "window_start"], "date(window_start)")
     s = (read_stream(spark, base, "api_log").withWatermark("ts", LOG_LATENESS)
          .dropDuplicatesWithinWatermark(["request_id"]))
     counts = request_counts(s, 5)
@@ -85,7 +83,7 @@ def monthly_traffic_stream(spark: SparkSession, base: str, root: str, available_
     on the landing time; the aggregate state is keyed by zone and month (a
     bounded set), so rows landing weeks late still update their month.
     """
-    table = KeyedTable(f"{root}/table", ["fk_zone", "month"])
+    table = KeyedTable(f"{root}/table", ["fk_zone", "month"], "month")
     s = read_stream(spark, base, "fact_circulation").withColumn("landed", F.col("loaded_at").cast("timestamp"))
     s = (s.withWatermark("landed", TRAFFIC_COPY_DELAY).dropDuplicatesWithinWatermark(["circulation_id"])
          .where(F.col("fk_zone").isNotNull() & F.col("congestion_index").isNotNull()))

@@ -1,11 +1,14 @@
 import datetime as dt
 import math
 
+import pytest
+
 from citylens.plans.traffic import traffic_monthly_series
 from citylens.sources.predictions import PredictionTable
 from citylens.sources.warehouse import SCHEMAS
 from citylens.streaming.jobs import count_requests_stream, ingest_api_log, monthly_traffic_stream
 from citylens.plans.monitoring import request_counts
+from citylens.streaming.sinks import KeyedTable, append_new
 
 
 def fact_rows():
@@ -111,3 +114,35 @@ def test_gauge_alerts_stream_equals_batch(spark, tmp_path):
     key = lambda r: (r["rule"], r["key"], r["started_at"])
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
     assert any(r["rule"] == "ConfidenceDrop" for r in want)
+
+
+def test_keyed_table_rewrites_only_what_it_touches(spark, tmp_path):
+    path, files = str(tmp_path / "t"), lambda: {str(f) for f in (tmp_path / "t" / "data").rglob("*.parquet")}
+    table = KeyedTable(path, ["k"], "k % 3")
+    rows = lambda pairs: spark.createDataFrame(pairs, "k long, v string").coalesce(1)
+    stored = lambda t: sorted(map(tuple, t.read(spark).collect()))
+    assert table.read(spark) is None
+    table.upsert(rows([(n, "a") for n in range(9)]), 0)
+    first = files()
+    table.upsert(rows([(3, "b"), (12, "b")]), 1)
+    want = sorted([(n, "b" if n == 3 else "a") for n in range(9)] + [(12, "b")])
+    assert stored(table) == want and len(first & files()) == 3
+    KeyedTable(path, ["k"], "k % 3").upsert(rows([(4, "again")]), 1)     # delivered again after its commit
+    assert stored(table) == want
+    failing = KeyedTable(path, ["k"], "k % 3")
+    failing._commit = lambda *_: 1 / 0                                    # stops between data and commit
+    with pytest.raises(ZeroDivisionError):
+        failing.upsert(rows([(5, "lost")]), 2)
+    assert stored(table) == want
+    for n in range(2, 6):
+        table.upsert(rows([(0, str(n)), (None, str(n))]), n)
+    assert {tuple(r) for r in table.read(spark).collect()} == {*want[1:], (0, "5"), (None, "5")}
+    assert len(list((tmp_path / "t" / "data").iterdir())) < 8             # superseded folders are gone
+
+
+def test_append_new_keeps_late_rows_and_drops_repeats(spark, tmp_path):
+    path, day = str(tmp_path / "log"), dt.date(2026, 1, 5)
+    deliveries = [[(n, day + dt.timedelta(n % 3)) for n in range(20)] + [(99, None)], [(n, day + dt.timedelta(n % 3)) for n in range(10, 30)] + [(99, None)], []]
+    for rows in deliveries + deliveries[:2]:
+        append_new(spark.createDataFrame(rows, "id long, day date"), path, "id", "day")
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [*range(30), 99]

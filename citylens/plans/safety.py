@@ -292,7 +292,7 @@ def backfill_risk_requests(requests: DataFrame, profiles: DataFrame) -> DataFram
         *[F.col(c).alias(f"a_{c}") for c in ["volume_mean", "taux_mean", *RISK_CATEGORIES]]))
     j = r.join(zone_p, "zone_id", "left").join(all_p, F.lit(True), "left")
     found = F.col("z_volume_mean").isNotNull()
-    pick = lambda c: F.when(found, F.col(f"z_{c}")).otherwise(F.col(f"a_{c}"))
+    pick = lambda c: F.when(found, F.col(f"z_{c}")).otherwise(F.col(f"a_{c}"))
     taux_text = F.translate(F.regexp_replace(F.coalesce(text(v, "taux_1000"), F.lit("")), r"\s", ""), ",", ".")
     taux_req = F.coalesce(number(v, "taux_1000"),
                           F.when(taux_text.rlike(NUMBER_PATTERN), taux_text.try_cast("double")))

@@ -111,7 +111,7 @@ def test_gauge_alerts_stream_equals_batch(spark, tmp_path):
     spark.createDataFrame(rows[25:], SCHEMAS["api_log"]).coalesce(1).write.mode("append").parquet(folder)
     got = gauge_alerts_streaming(spark, base, root).collect()
     want = gauge_alerts_batch(gauge_signals(health_rows(spark, base))).collect()
-    key = lambda r: (r["rule"], r["key"], r["started_at"])
+    key = lambda r: (r["rule"], r["key"], r["started_at"])
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
     assert any(r["rule"] == "ConfidenceDrop" for r in want)
 

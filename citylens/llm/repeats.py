@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from citylens.llm.text import groups, slices
+from citylens.llm.text import slices
 
 #: Cells counted together: one row of the sketch.
 BLOCK_BITS = 16
@@ -67,7 +67,11 @@ def count_repeats(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
     least = max(32, expected // HEAVY)
 
     def block_rows(parts: list[np.ndarray]) -> pa.RecordBatch:
-        cells, counts = np.unique(np.concatenate(parts), return_counts=True)
+        cells = np.concatenate(parts)
+        parts.clear()
+        cells.sort()
+        first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])).astype(np.uint32)
+        counts, cells = np.diff(first, append=np.uint32(len(cells))), cells[first]
         block = cells >> np.uint32(BLOCK_BITS)
         cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(cells)]
         low, counts = (cells & np.uint32((1 << BLOCK_BITS) - 1)).astype(np.uint16), counts.astype(np.uint32)

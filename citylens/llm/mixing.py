@@ -26,7 +26,7 @@ def word_count(text: str) -> Column:
 
 
 def source_targets(totals: DataFrame) -> DataFrame:
-    """(source, rows, source_size, target) from ``totals`` (source, size, rows), one row a source; the target is in words.
+    """(source, number, rows, source_size, target) from ``totals`` (source, size, rows), one row a source; the target is in words.
 
     Sources in order of code points, null last, weigh 1, 2, 3, 1, ... and share
     the total size. None gets more than ``MOST_COPIES`` times its own size; what
@@ -35,7 +35,8 @@ def source_targets(totals: DataFrame) -> DataFrame:
     find the one level that all others reach.
     """
     order = Window.orderBy(F.col("source").isNull(), "source")
-    full = totals.withColumnRenamed("size", "source_size").withColumn("weight", (F.row_number().over(order) - 1) % 3 + 1)
+    full = (totals.withColumnRenamed("size", "source_size").withColumn("number", (F.row_number().over(order) - 1).cast("long"))
+            .withColumn("weight", F.col("number") % 3 + 1))
     ranked = full.withColumns({"limit": F.lit(MOST_COPIES) * F.col("source_size")}).withColumn("ratio", F.col("limit") / F.col("weight"))
     everything = Window.partitionBy()
     below = Window.orderBy("ratio", F.col("source").isNull(), "source").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,7 +44,7 @@ def source_targets(totals: DataFrame) -> DataFrame:
     level = left / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(below), F.lit(0)))
     open_level = F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", "level"))).over(everything)["level"]
     return (ranked.withColumn("level", level).withColumn("common", open_level)
-            .select("source", "rows", "source_size", F.least(F.col("limit").cast("double"), F.col("weight") * F.col("common")).alias("target")))
+            .select("source", "number", "rows", "source_size", F.least(F.col("limit").cast("double"), F.col("weight") * F.col("common")).alias("target")))
 
 
 def pivotal(part: np.ndarray, size: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, int]:
@@ -74,19 +75,42 @@ def pivotal(part: np.ndarray, size: np.ndarray, seed: np.ndarray) -> tuple[np.nd
     return part, int(live[0]) if len(live) else -1
 
 
+def settle(part: np.ndarray, rounded: np.ndarray, size: np.ndarray, last: int) -> np.ndarray:
+    """Round the fraction ``last`` that was left open, and make up for it with smaller documents.
+
+    From the largest on, a document that had a fraction in ``part`` is switched
+    if that brings the words taken closer to the target, but not past it.
+    """
+    out = np.rint(rounded)
+    gap = (rounded[last] - out[last]) * size[last]
+    change = size * (1 - 2 * out)
+    able = np.flatnonzero((part > 0) & (part < 1) & (change * gap > 0) & (np.abs(change) <= abs(gap)))
+    for n in able[np.argsort(-size[able], kind="stable")]:
+        if abs(change[n]) <= abs(gap):
+            out[n], gap = 1 - out[n], gap - change[n]
+    return out
+
+
 def round_groups(rows: DataFrame) -> DataFrame:
-    """Add ``extra`` to ``rows`` (source, group, draw, part, size, ...): 1 or 0, or the fraction of the one left open in its group."""
+    """Add ``extra`` to ``rows`` (home, group, groups, draw, part, size): 1 or 0, or the fraction of the one left open in its group.
+
+    Where a source has one group only (``groups``), none is left open.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, ["source", "group"]):
+        for table in groups(batches, ["group"]):
             part, size, draw = (table.column(c).to_numpy() for c in ("part", "size", "draw"))
-            rounded, still_open = pivotal(part, size.astype(np.float64), draw.view(np.uint64))
+            size = size.astype(np.float64)
+            rounded, still_open = pivotal(part, size, draw.view(np.uint64))
             extra = np.rint(rounded)
             if still_open >= 0:
-                extra[still_open] = rounded[still_open]
+                if table.column("groups")[0].as_py() == 1:
+                    extra = settle(part, rounded, size, still_open)
+                else:
+                    extra[still_open] = rounded[still_open]
             yield from table.append_column("extra", pa.array(extra)).to_batches()
 
     schema = T.StructType([*rows.schema.fields, T.StructField("extra", T.DoubleType())])
-    return rows.repartition("source", "group").sortWithinPartitions("source", "group", "size", "draw").mapInArrow(run, schema)
+    return rows.repartition("group").sortWithinPartitions("group", "size", "draw").mapInArrow(run, schema)
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -94,47 +118,53 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     Every document of a source is wanted target / source_size times. The whole
     part is certain. The fractions are rounded by the pivotal method, which
-    moves words between documents of a source, so that its copies together miss
-    the target by half a document at most. Groups of documents are rounded side
-    by side and leave one open document each at most; these are grouped again,
-    until a source has a single one, which goes to the nearer whole number. The
-    draws depend on ids and sizes only, so reruns agree.
+    moves words between documents of a source and keeps their sum. Groups of
+    documents are rounded side by side and leave one open document each at most;
+    these are grouped again, until a source has a single group. What its last open
+    document adds or lacks is made up for by smaller ones. The draws depend on
+    ids and sizes only, so reruns agree.
+
+    Only ids, sources and sizes are rounded. Each group's decisions come back as
+    one array in the order of size and draw, in which the documents find theirs.
 
     Null texts have size 0, and documents of size 0 are never taken. Rows
     without a source form a source. A given ``size`` is used as it is; the other
     added columns replace those of their name, and all others are kept.
     """
-    docs = docs.drop("source_size", "target", "copies", "group", "draw", "part", "extra")
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", word_count("text"))
-    docs = docs.withColumn("size", F.col("size").cast("long"))
-    totals = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    targets = materialize(source_targets(totals))
+    size = (F.col("size") if "size" in docs.columns else word_count("text")).cast("long")
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    draw = F.xxhash64("doc_id", "size")
+    narrow = materialize(docs.select("doc_id", "source", size.alias("size")).select("source", "size", draw.alias("draw")))
+    targets = materialize(source_targets(narrow.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+                          .withColumnRenamed("source", "_source"))
 
     def planned(rows: DataFrame) -> DataFrame:
-        joined = rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         times = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-        draw = F.xxhash64("doc_id", "size")
-        return joined.withColumns({"whole": F.floor(times).cast("int"), "part": times - F.floor(times), "draw": draw,
-                                   "group": F.pmod(draw, F.ceil(F.col("rows") / GROUP))}).drop("rows")
+        count = F.ceil(F.col("rows") / GROUP)
+        return rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumns({
+            "whole": F.floor(times).cast("int"), "part": times - F.floor(times), "groups": count,
+            "home": F.shiftleft("number", 32) + F.pmod("draw", count)})
 
     is_open = (F.col("extra") > 0) & (F.col("extra") < 1)
-    step = ["source", "group", "draw", "part", "size"]
-    level = materialize(round_groups(planned(docs.select("doc_id", "source", "size")).select(*step)).where(is_open)
-                        .select("source", F.col("group").alias("home"), "group", "draw", F.col("extra").alias("part"), "size"))
-    decided = []
-    while True:
-        last = level.groupBy("source").count().where("count > 1").isEmpty()
-        level = materialize(round_groups(level.withColumn("group", F.floor(F.col("group") / GROUP))))
-        if last:
-            decided.append(level.select("source", "home", F.round("extra").cast("int").alias("late")))
-            break
-        decided.append(level.where(~is_open).select("source", "home", F.col("extra").cast("int").alias("late")))
-        level = level.where(is_open).withColumn("part", F.col("extra")).drop("extra")
-    late = reduce(DataFrame.unionByName, decided).withColumnRenamed("source", "_source")
-    final = round_groups(planned(docs)).join(late, F.col("source").eqNullSafe(F.col("_source")) & (F.col("group") == F.col("home")) & is_open, "left")
-    copies = F.col("whole") + F.coalesce("late", F.col("extra").cast("int"))
-    return final.select(*[f"`{c}`" for c in docs.columns], "source_size", "target", copies.alias("copies"))
+    first = materialize(round_groups(planned(narrow).select("home", F.col("home").alias("group"), "groups", "draw", "part", "size")))
+    level, late = first.where(is_open), []
+    while not level.isEmpty():
+        source, within = F.shiftright("group", 32), F.col("group").bitwiseAND((1 << 32) - 1)
+        level = level.select("home", (F.shiftleft(source, 32) + F.floor(within / GROUP)).alias("group"),
+                             F.ceil(F.col("groups") / GROUP).alias("groups"), "draw", F.col("extra").alias("part"), "size")
+        level = materialize(round_groups(level))
+        late.append(level.where(~is_open).select("home", F.col("extra").alias("late")))
+        level = level.where(is_open)
+    in_order = F.sort_array(F.collect_list(F.struct("size", "draw", "extra")))["extra"]
+    decided = first.groupBy("home").agg(in_order.alias("taken"))
+    decided = decided.join(reduce(DataFrame.unionByName, late), "home", "left") if late else decided.withColumn("late", F.lit(0.0))
+
+    place = F.row_number().over(Window.partitionBy("home").orderBy("size", "draw"))
+    whole_rows = docs.select("doc_id", "source", size.alias("size"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    placed = planned(whole_rows.withColumn("draw", draw)).withColumn("place", place).join(decided, "home")
+    extra = F.element_at("taken", F.col("place"))
+    copies = F.col("whole") + F.when((extra > 0) & (extra < 1), F.col("late")).otherwise(extra).cast("int")
+    return placed.select("row.*", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

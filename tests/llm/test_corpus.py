@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citylens.llm import mixing
 from citylens.llm.decontamination import find_overlaps
 from citylens.llm.jaccard_join import near_duplicate_classes
 from citylens.llm.line_dedup import remove_repeated_lines
@@ -141,6 +142,22 @@ def test_mix_meets_targets(docs, texts):
     assert all(abs(taken[s] - target[s]) <= largest[s] / 2 + 1 for s in target)
 
 
+@pytest.mark.parametrize("group", [4096, 8])
+def test_mix_of_uneven_sizes_and_clashing_columns(spark, monkeypatch, group):
+    monkeypatch.setattr(mixing, "GROUP", group)
+    rows = [(n % 400 if n % 5 else None, "abc"[n % 3] if n % 11 else None, [3, 40, 500][n % 7 % 3] + n % 4, n, "x") for n in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long, group long, home string").withColumns(
+        {c: F.lit("own") for c in ("row", "draw", "part", "extra", "late", "whole", "place", "taken", "target")})
+    got = mix_sources(table).collect()
+    assert sorted(r["group"] for r in got) == list(range(900)) and {(r["home"], r["row"], r["draw"], r["late"]) for r in got} == {("x", "own", "own", "own")}
+    taken = Counter()
+    for r in got:
+        taken[r["source"], r["target"]] += r["copies"] * r["size"]
+    assert len(taken) == 4 and all(abs(words_taken - target) <= (5 if group > 8 else 252) for (_, target), words_taken in taken.items())
+    key = lambda r: (r["doc_id"] or -1, r["source"] or "", r["size"], r["copies"])
+    assert sorted(map(key, got)) == sorted(map(key, mix_sources(table.repartition(5)).collect()))
+
+
 def test_rounding_keeps_the_sum():
     rng = np.random.default_rng(1)
     part, size = rng.random(1001), rng.integers(1, 500, 1001).astype(float)

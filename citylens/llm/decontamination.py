@@ -10,10 +10,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.llm.mixing import word_count
 from citylens.llm.text import BASE, mix, slices, split_words, word_hashes
 
 #: Words compared (1) and ignored (0) by each seed.
 MASKS = ("101111111", "111011000111", "11101001111")
+#: Items of so many words, too short for the seeds above to find, have seeds of four words in a row as well.
+SHORT, RUN = range(5, 12), "1111"
 #: An overlap is so many aligned words (or a whole shorter item) of which this share in percent is equal.
 STRETCH, EQUAL = 20, 80
 #: Bits of the map of benchmark seeds: 8 MB for any benchmark.
@@ -52,17 +55,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] =
     Seeds of both sides are joined on their hashes. Each mask ignores some
     words, so a seed survives replaced words: the three masks together find
     every stretch of 20 words with two replacements, 99 % of those with three
-    and 90 % of those with four. A bit map of fixed size stops most other seeds
+    and 90 % of those with four. Items of 5 to 11 words are also sought by runs of
+    four words: all that occur word for word are found, and those of 8 or 9 words
+    with any one replaced. A bit map of fixed size stops most other seeds
     before the join, whatever the benchmark's size. Each seed carries the words
     around it, so hits are verified where they meet, without the texts.
 
-    Null texts, and items with fewer words than the shortest mask, overlap with
-    nothing. Repeated items or documents give a row for each distinct pair of ids.
+    Null texts overlap with nothing, nor do items of fewer than five words, which
+    common speech holds anyway. Repeated items or documents give a row for each distinct pair of ids.
     """
     spark = docs.sparkSession
     row = "hash long, id long, around binary"
+    plain = lambda df, key: df.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    items = plain(benchmark, "item_id")
+    short = word_count("text").between(SHORT[0], SHORT[-1])
 
-    def seeds_of(pad: int, bits: Broadcast | None):
+    def seeds_of(masks: Sequence[str], pad: int, bits: Broadcast | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = None if bits is None else bits.value
             for batch in slices(batches):
@@ -77,13 +85,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] =
                                                           pa.array([a.tobytes() for a in around], pa.binary())], names=["hash", "id", "around"])
         return run
 
-    plain = lambda df, key: df.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    items = plain(benchmark, "item_id").mapInArrow(seeds_of(1, None), row)
+    sought = [*masks, RUN] if not items.where(short).isEmpty() else masks
+    few = items.where(short).mapInArrow(seeds_of(sought, 1, None), row)
+    items = items.where(~short).mapInArrow(seeds_of(masks, 1, None), row).unionByName(few)
     cell = F.shiftrightunsigned("hash", 64 - MAP_BITS)
     words = items.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
     known = np.zeros(1 << (MAP_BITS - 6), np.uint64)
     known[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    hits = plain(docs, "doc_id").mapInArrow(seeds_of(0, spark.sparkContext.broadcast(known)), row)
+    hits = plain(docs, "doc_id").mapInArrow(seeds_of(sought, 0, spark.sparkContext.broadcast(known)), row)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

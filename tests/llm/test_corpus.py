@@ -175,6 +175,15 @@ def test_overlaps_survive_replaced_words(spark):
     assert got == {(1, 9), (2, 9)}
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = {n: prose(n) for n in range(3, 13)}
+    docs = [(n, " ".join(prose(50) + item + prose(50)).upper()) for n, item in items.items()]
+    docs += [(100 * n + k, " ".join(prose(9) + items[n][:k] + ["other"] + items[n][k + 1:])) for n in (8, 9) for k in range(n)]
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["matched"] for r in find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert got == {(n, n): n for n in range(5, 13)} | {(100 * n + k, n): n - 1 for n in (8, 9) for k in range(n)}
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark):
     made = []
     for n in range(600):

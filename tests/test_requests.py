@@ -1,12 +1,13 @@
 """Completed route requests, the retraining plan and outlook shares on small tables."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from citylens.plans.outlooks import level_shares
-from citylens.plans.requests import completed_route_requests, congestion_unit
+from citylens.plans.requests import completed_route_requests, congestion_unit, nearest_speed_profiles, speeds_near
 from citylens.plans.retraining import retraining_plan
 
 
@@ -41,3 +42,27 @@ def test_levels_without_rows_are_listed(spark):
     got = [tuple(r)[1:] for r in level_shares(rows, "x", F.col("l"), ["a", "b", "c"], "s").orderBy("level").collect()]
     assert got == [("a", 2, pytest.approx(200 / 3), 1.0, 2.0, 3.0), ("b", 1, pytest.approx(100 / 3), 0.0, 0.0, 0.0), ("c", 0, 0.0, None, None, None)]
     assert {r["share_pct"] for r in level_shares(rows.limit(0), "x", F.col("l"), ["a"], "s").collect()} == {0.0}
+
+
+@pytest.mark.parametrize("k", [1, 7, 40])
+def test_nearest_speeds_among_hot_and_sparse_ones(spark, k):
+    draw = random.Random(k)
+    speeds = [50.0] * 120 + [draw.randrange(400) / 4 for _ in range(300)] + [90.25 + n / 4 for n in range(9)] * 12 + [500.0]
+    draw.shuffle(speeds)
+    rows = [(n, "a" if n % 9 else "b", v, float(n), n % 10 / 9) for n, v in enumerate(speeds)]
+    asked = [(n, " A" if n % 3 else "b", v) for n, v in enumerate([-10.0, 0.0, 49.75, 50.0, 50.125, 50.0, 91.3, 300.0, 1e18, -1e18, *[draw.random() * 110 for _ in range(40)]])]
+    asked.append((99, "nowhere", 50.0))
+    got = nearest_speed_profiles(spark.createDataFrame(asked, "request_id long, ville string, vitesse double"), spark.createDataFrame(
+        rows, "circulation_id long, city string, vitesse double, temps_trajet_min double, congestion double"), k).collect()
+    want = {}
+    for i, city, v in asked[:-1]:
+        near = sorted((abs(r[2] - v), r[0], r[3]) for r in rows if r[1] == city.strip().lower())[:k]
+        want[i] = (len(near), pytest.approx(sum(t for *_, t in near) / len(near)))
+    assert {r["request_id"]: (r["n_rows"], r["temps_mean"]) for r in got} == want
+
+
+def test_a_speed_meets_few_others_in_a_large_city(spark):
+    groups = spark.range(20000).selectExpr("'a' city", "id / 100 vitesse", "1L cnt")
+    points = spark.createDataFrame([("a", 100.0), ("a", 0.0), ("a", 199.999)], "city string, v0 double")
+    met = {r["v0"]: r["count"] for r in speeds_near(groups, points, 10).groupBy("v0").count().collect()}
+    assert set(met) == {0.0, 100.0, 199.999} and max(met.values()) <= 31

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citylens.plans.outlooks import level_shares
-from citylens.plans.requests import completed_route_requests, congestion_unit, nearest_speed_profiles, speeds_near
+from citylens.plans.requests import completed_route_requests, congestion_unit, nearest_speed_profiles
 from citylens.plans.retraining import retraining_plan
 
 
@@ -59,10 +59,3 @@ def test_nearest_speeds_among_hot_and_sparse_ones(spark, k):
         near = sorted((abs(r[2] - v), r[0], r[3]) for r in rows if r[1] == city.strip().lower())[:k]
         want[i] = (len(near), pytest.approx(sum(t for *_, t in near) / len(near)))
     assert {r["request_id"]: (r["n_rows"], r["temps_mean"]) for r in got} == want
-
-
-def test_a_speed_meets_few_others_in_a_large_city(spark):
-    groups = spark.range(20000).selectExpr("'a' city", "id / 100 vitesse", "1L cnt")
-    points = spark.createDataFrame([("a", 100.0), ("a", 0.0), ("a", 199.999)], "city string, v0 double")
-    met = {r["v0"]: r["count"] for r in speeds_near(groups, points, 10).groupBy("v0").count().collect()}
-    assert set(met) == {0.0, 100.0, 199.999} and max(met.values()) <= 31

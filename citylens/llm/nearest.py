@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylens.llm.text import groups
+from citylens.llm.text import pieces
 
+#: Parts into which the vectors are dealt, and queries that one task holds at most (about).
+PARTS, QUERIES = 16, 1 << 16
 #: Vectors in a block; a pair of blocks is one matrix product.
 BLOCK_QUERIES, BLOCK_VECTORS = 1024, 4096
 #: Pairs scored exactly at a time.
 RESCORED = 1 << 16
+#: Id of a place that no vector has taken yet.
+NONE = np.iinfo(np.int64).max
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -26,24 +31,64 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return codes, scale, np.sqrt((rest ** 2).sum(1)), np.sqrt((vectors ** 2).sum(1))
 
 
-def survivors(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that may be among a query's ``k`` nearest in the block.
+def survivors(queries: tuple, vectors: tuple, own: np.ndarray, k: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) of quantised blocks that may be among a query's ``k`` nearest.
 
     The codes' products are exact integers. With q = a + r and v = b + s, the
     true product differs from a.b by at most |q||s| + |r||v| + |r||s|. A pair is
-    dropped only if its highest possible score is below ``k`` lowest possible ones.
+    dropped only if its highest possible score is below ``k`` lowest possible ones,
+    or below ``known``, the query's k-th best score so far.
     """
-    qc, qs, qe, qn = quantise(queries)
-    vc, vs, ve, vn = quantise(vectors)
+    (qc, qs, qe, qn), (vc, vs, ve, vn) = queries, vectors
     about = (qc.astype(np.float32) @ vc.astype(np.float32).T).astype(np.float64) * qs[:, None] * vs
     slack = (qn[:, None] * ve + qe[:, None] * vn + qe[:, None] * ve) * (1 + 1e-9) + 1e-12 * qn[:, None] * vn
     about[own] = -np.inf
-    if vectors.shape[0] > k:
-        floor = np.partition(about - slack, -k, axis=1)[:, -k]
-        keep = about + slack >= floor[:, None]
-    else:
-        keep = np.ones(about.shape, bool)
-    return np.nonzero(keep & ~own)
+    if len(vs) > k and np.isneginf(known).any():
+        known = np.maximum(known, np.partition(about - slack, -k, axis=1)[:, -k])
+    about += slack
+    return np.nonzero((about >= known[:, None]) & ~own)
+
+
+class Nearest:
+    """The ``k`` best vectors so far for each of a set of queries, kept while blocks of vectors pass by."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.score, self.found = np.full((len(ids), k), -np.inf), np.full((len(ids), k), NONE)
+        self.blocks = [(a, quantise(vectors[a:a + BLOCK_QUERIES].astype(np.float64))) for a in range(0, len(ids), BLOCK_QUERIES)]
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare all queries with a block of vectors; of equal ones only the smallest ids can matter."""
+        _, same = np.unique(vectors, axis=0, return_inverse=True)
+        order = np.lexsort((ids, same))
+        group = same[order]
+        some = np.sort(order[np.arange(len(order)) - np.searchsorted(group, group) <= self.k])
+        ids, vectors = ids[some], vectors[some].astype(np.float64)
+        codes = quantise(vectors)
+        for at, block in self.blocks:
+            here = slice(at, at + BLOCK_QUERIES)
+            a, b = survivors(block, codes, self.ids[here, None] == ids, self.k, self.score[here, -1])
+            if len(a):
+                self._keep(at, a, ids[b], np.concatenate([(self.vectors[at + a[i:i + RESCORED]].astype(np.float64) * vectors[b[i:i + RESCORED]]).sum(1)
+                                                          for i in range(0, len(a), RESCORED)]))
+
+    def _keep(self, at: int, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        changed = np.unique(query)
+        query = np.concatenate([query, np.repeat(changed, self.k)])
+        ids = np.concatenate([ids, self.found[at + changed].ravel()])
+        score = np.concatenate([score, self.score[at + changed].ravel()])
+        order = np.lexsort((ids, -score, query))
+        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(self.k)]
+        self.score[at + changed], self.found[at + changed] = score[best], ids[best]
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """(query_id, near): each query's best as pairs of negated score and id."""
+        for a in range(0, len(self.ids), BLOCK_QUERIES):
+            found, score = self.found[a:a + BLOCK_QUERIES], self.score[a:a + BLOCK_QUERIES]
+            real = ~np.isneginf(score)
+            near = pa.StructArray.from_arrays([pa.array(-score[real]), pa.array(found[real])], names=["far", "vec_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(self.ids[a:a + BLOCK_QUERIES]), pa.ListArray.from_arrays(np.append(0, np.cumsum(real.sum(1))).astype(np.int32), near)],
+                                             names=["query_id", "near"])
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -54,60 +99,51 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     in double precision, nearest first, ties to the smaller id; a query with
     fewer candidates gets all of them.
 
-    Queries and vectors are packed into blocks, and every block of queries
-    meets every block of vectors as one int8 matrix product. Pairs that the
-    quantisation error cannot rule out are scored again on the original
-    vectors. A heap for each query keeps a block's best, and a ranking of those
-    gives the result, so the answer is exact.
+    Vectors are dealt into a fixed number of parts, and each part receives the queries
+    once, so what is shuffled grows with the input and not with the number of pairs. (Beyond
+    ``QUERIES`` queries each further set of them meets the vectors in tasks of its own.)
+    There the vectors stream past the queries in int8 matrix products. Pairs that the quantisation
+    error cannot rule out are scored again on the original vectors. A ranking of
+    each part's best gives the result, so the answer is exact.
 
     Null or zero vectors and those that hold nulls, NaN or infinities take no
     part, nor do rows without an id. Vectors are compared with those of their
-    own length. Of equal vectors in a block only the smallest ids can be among
-    the nearest, so a large group of copies costs no more than k + 1 vectors.
+    own length.
     """
-    clean = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
-                            is_query.alias("is_query"))
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    clean = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(f"array<{kind}>").alias("embedding"),
+                            F.coalesce(is_query, F.lit(False)).alias("is_query"))
              .where("vec_id is not null and size(embedding) > 0")
              .where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
              .withColumn("length", F.size("embedding")))
-    count = clean.count()
+    sets = clean.where("is_query").count() // QUERIES + 1
+    dealt = F.xxhash64("vec_id")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, ["length", "block"]):
-            length, flat = table.column("length")[0].as_py(), table.column("embedding").combine_chunks().flatten()
-            yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int32()), "block": [table.column("block")[0].as_py()],
-                                              "ids": [table.column("vec_id").to_numpy().tobytes()], "data": [flat.to_numpy().tobytes()]})
+    def everywhere(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def blocks(rows: DataFrame, size: int) -> DataFrame:
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count // size + 1)))
-        return (dealt.drop("is_query").repartition("length", "block").sortWithinPartitions("length", "block", "vec_id")
-                .mapInArrow(pack, "length int, block long, ids binary, data binary"))
+    queries = clean.where("is_query").select("length", F.pmod(dealt, F.lit(sets)).cast("int").alias("set"), everywhere(PARTS).alias("part"), F.lit(0).alias("role"), "vec_id", "embedding")
+    others = clean.select("length", everywhere(sets).alias("set"), F.pmod(dealt, F.lit(PARTS)).cast("int").alias("part"), F.lit(1).alias("role"), "vec_id", "embedding")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                (qi, q), (vi, v) = ((np.frombuffer(row[i], np.int64), np.frombuffer(row[d], np.float64).reshape(-1, row["length"]))
-                                    for i, d in (("q_ids", "q_data"), ("ids", "data")))
-                _, same = np.unique(v, axis=0, return_inverse=True)
-                order = np.lexsort((vi, same))
-                group = same[order]
-                first = np.searchsorted(group, group)
-                some = np.sort(order[np.arange(len(order)) - first <= k])
-                vi, v = vi[some], v[some]
-                a, b = survivors(q, v, qi[:, None] == vi, k)
-                score = np.concatenate([np.empty(0), *((q[a[i:i + RESCORED]] * v[b[i:i + RESCORED]]).sum(1) for i in range(0, len(a), RESCORED))])
-                cuts = np.searchsorted(a, np.arange(len(qi) + 1)).tolist()
-                best = [(int(qi[n]), -i, s) for n, (x, y) in enumerate(zip(cuts[:-1], cuts[1:]))
-                        for s, i in heapq.nlargest(k, zip(score[x:y].tolist(), (-vi[b[x:y]]).tolist()))]
-                if best:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*best)], names=["query_id", "vec_id", "score"])
-
-    others = blocks(clean, BLOCK_VECTORS)
-    queries = blocks(clean.where("is_query"), BLOCK_QUERIES).select("length", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
-    meet = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count // BLOCK_VECTORS).cast("long"))))
-    found = meet.join(others, ["length", "block"]).repartition(F.xxhash64("q_ids"), "block").mapInArrow(compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        for (length, _, _), cell in groupby(pieces(batches, ["length", "set", "part"]), itemgetter(0)):
+            held, nearest = [], None
+            for (role,), rows in pieces((rows for _, rows in cell), ["role"]):
+                ids, data = rows.column("vec_id").to_numpy(), rows.column("embedding").flatten().to_numpy().reshape(-1, length)
+                if role == 0:
+                    held.append((ids, data))
+                elif held:
+                    nearest = nearest or Nearest(*map(np.concatenate, zip(*held)), k)
+                    for a in range(0, len(ids), BLOCK_VECTORS):
+                        nearest.meet(ids[a:a + BLOCK_VECTORS], data[a:a + BLOCK_VECTORS])
+            if nearest:
+                yield from nearest.rows()
+
+    found = (queries.unionByName(others).repartition("length", "set", "part").sortWithinPartitions("length", "set", "part", "role")
+             .mapInArrow(compare, "query_id long, near array<struct<far: double, vec_id: long>>"))
+    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+    return (best.select("query_id", F.posexplode("near").alias("place", "near"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), F.col("near.vec_id").alias("vec_id"), (-F.col("near.far")).alias("score")))
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,8 @@ bytes of an Arrow string column without decoding them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -181,10 +183,8 @@ def shingle_sets(words: Words, hashes: np.ndarray, length: int) -> list[np.ndarr
     return out
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each key from batches that arrive sorted by ``keys``, one table at a time."""
-    held: list[pa.RecordBatch] = []
-    last = None
+def pieces(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """(key, rows) for each run of equal ``keys`` in each batch; a run that goes on in the next batch comes again."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -194,11 +194,10 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             changed |= c[1:] != c[:-1]
         cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
-            key = tuple(c[a] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
+            yield tuple(c[a] for c in columns), batch.slice(a, b - a)
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key from batches that arrive sorted by ``keys``, one table at a time."""
+    for _, runs in groupby(pieces(batches, keys), itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in runs])

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -9,11 +10,24 @@ from citylens.sources.warehouse import SCHEMAS
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8)
+    s = build_session("local[4]", shuffle_partitions=8, extra={"spark.local.dir": tempfile.mkdtemp(prefix="citylens-local-")})
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="citylens-test-"))
     yield s
 
 
+@pytest.fixture
+def shuffled_by(spark):
+    """Bytes that a job adds to the session's local disk: what it shuffles and stores there."""
+    def size():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.local.dir")).rglob("*.data"))
+
+    def measure(job):
+        before = size()
+        job()
+        return size() - before
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citylens.llm import mixing
+from citylens.llm import mixing, nearest
 from citylens.llm.decontamination import find_overlaps
 from citylens.llm.jaccard_join import near_duplicate_classes
 from citylens.llm.line_dedup import remove_repeated_lines
@@ -122,6 +122,28 @@ def test_nearest_vectors(spark):
     assert got == {q: sorted((n for n in range(300) if n != q), key=lambda n: (-scores[q, n], n))[:5] for q in range(0, 300, 20)}
 
 
+def test_nearest_vectors_in_many_blocks_and_query_sets(spark, monkeypatch):
+    for name, size in {"QUERIES": 20, "PARTS": 3, "BLOCK_QUERIES": 8, "BLOCK_VECTORS": 32}.items():
+        monkeypatch.setattr(nearest, name, size)
+    some = np.random.default_rng(4).normal(size=(900, 6)).round(1).astype(np.float32)
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(some)], "vec_id long, embedding array<float>")
+    scores = (some[:, None].astype(np.float64) * some).sum(2)
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5).collect()}
+    for q in range(0, 900, 20):
+        best = sorted((n for n in range(900) if n != q), key=lambda n: (-scores[q, n], n))[:5]
+        assert [got[q, r] for r in range(1, 6)] == [(n, pytest.approx(scores[q, n])) for n in best]
+
+
+def test_nearest_vectors_shuffle_in_proportion_to_the_input(spark, shuffled_by, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 64)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 64)
+    sizes = []
+    for count in (4000, 16000):
+        table = spark.range(count).select(F.col("id").alias("vec_id"), F.array(*(F.randn(n) for n in range(16))).alias("embedding"))
+        sizes.append(shuffled_by(lambda: nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()))
+    assert 0 < sizes[1] < 5 * sizes[0]
+
+
 def test_shards_are_gapless_and_stable(docs, texts):
     old, new = ({r["doc_id"]: r for r in assign_shards(docs, (1.0,) * n).collect()} for n in (4, 5))
     assert all(new[d]["shard"] in (old[d]["shard"], 4) for d in texts)

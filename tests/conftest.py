@@ -18,13 +18,13 @@ def spark():
 @pytest.fixture
 def shuffled_by(spark):
     """Bytes that a job adds to the session's local disk: what it shuffles and stores there."""
-    def size():
-        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.local.dir")).rglob("*.data"))
+    def files():
+        return {f: f.stat().st_size for f in Path(spark.conf.get("spark.local.dir")).rglob("*") if f.is_file()}
 
     def measure(job):
-        before = size()
+        before = files()
         job()
-        return size() - before
+        return sum(size for f, size in files().items() if f not in before)
     return measure
 
 

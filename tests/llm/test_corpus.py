@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citylens.llm import mixing, nearest
+from citylens.llm import mixing, nearest, repeats
 from citylens.llm.decontamination import find_overlaps
 from citylens.llm.jaccard_join import near_duplicate_classes
 from citylens.llm.line_dedup import remove_repeated_lines
@@ -97,6 +97,14 @@ def test_near_copies_of_short_texts_in_large_groups(spark):
     assert got == {n: first[n % len(variants)] for n, _ in rows}
 
 
+@pytest.mark.parametrize("job", [near_duplicate_classes])
+def test_unlike_texts_are_not_shuffled_whole(spark, shuffled_by, monkeypatch, job):
+    """Also when a corpus has many more different words than the sketch has cells."""
+    monkeypatch.setattr(repeats, "MAX_BITS", 16)
+    table = spark.createDataFrame([(n, " ".join(prose(300))) for n in range(2000)], "doc_id long, text string")
+    assert 0 < shuffled_by(lambda: job(table).collect()) < 5 * 300 * 2000
+
+
 def test_repeated_lines(docs, texts):
     seen = []
     got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()}

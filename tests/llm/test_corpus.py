@@ -97,7 +97,7 @@ def test_near_copies_of_short_texts_in_large_groups(spark):
     assert got == {n: first[n % len(variants)] for n, _ in rows}
 
 
-@pytest.mark.parametrize("job", [near_duplicate_classes])
+@pytest.mark.parametrize("job", [near_duplicate_classes, remove_repeated_lines])
 def test_unlike_texts_are_not_shuffled_whole(spark, shuffled_by, monkeypatch, job):
     """Also when a corpus has many more different words than the sketch has cells."""
     monkeypatch.setattr(repeats, "MAX_BITS", 16)

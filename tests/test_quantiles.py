@@ -78,3 +78,9 @@ def test_running_totals_restart_at_each_key(spark):
     df = spark.createDataFrame(rows, "k string, x long, c long")
     for r in running_totals(df, "x", ["c"], ["k"], partitions=4).collect():
         assert r["_before_c"] == sum(x % 3 for x in range(r["x"])) and r["_total_c"] == sum(x % 3 for x in range(50))
+
+
+def test_only_counts_are_shuffled(spark, shuffled_by):
+    """Values of one key stay in their tasks, also when nearly all of them differ."""
+    values = spark.range(400_000).select(F.randn(5).alias("v"))
+    assert 0 < shuffled_by(lambda: exact_quantiles(values, "v", [0.25, 0.5]).collect()) < 400_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citylens.llm import mixing, nearest, repeats
 from citylens.llm.decontamination import find_overlaps
-from citylens.llm.jaccard_join import near_duplicate_classes
+from citylens.llm.jaccard_join import near_duplicate_classes, records
 from citylens.llm.line_dedup import remove_repeated_lines
 from citylens.llm.mixing import mix_sources, pivotal
 from citylens.llm.nearest import nearest_vectors
@@ -105,6 +105,14 @@ def test_unlike_texts_are_not_shuffled_whole(spark, shuffled_by, monkeypatch, jo
     assert 0 < shuffled_by(lambda: job(table).collect()) < 5 * 300 * 2000
 
 
+def test_similar_texts_take_less_room_than_the_hashes_of_their_words(spark):
+    texts = [" ".join(prose(400)) for _ in range(20)]
+    table = spark.createDataFrame([(n, f"{texts[n // 2]} {n}") for n in range(40)], "doc_id long, text string")
+    rows = records(table, 5, 75)
+    sizes = [r["size"] for r in rows.where("prefix is not null").select(F.octet_length(rows.columns[-1]).alias("size")).collect()]
+    assert len(sizes) == 40 and max(sizes) < 4 * 400
+
+
 def test_repeated_lines(docs, texts):
     seen = []
     got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()}

@@ -20,6 +20,8 @@ LEAST_WEIGHT = 0.1
 CHAIN = 64
 #: Chains that advance together, so that fitting holds little more than the words themselves.
 TOGETHER = 4096
+#: Bytes of text that a task scores at a time.
+SCORED = 1 << 20
 STEPS, RATE, DECAY = 40, 0.5, 1e-7
 TOXIC = 0.7
 #: What makes a feature toxic: its share of places in toxic texts, and how often chance may find one.
@@ -199,7 +201,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger, scale = model.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SCORED):
             words = split_words(batch.column("text"))
             chance, total = tag(words, features(words), *tagger)
             value = 1 / (1 + np.exp(-log_odds(total, *scale)))

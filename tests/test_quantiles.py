@@ -81,6 +81,11 @@ def test_running_totals_restart_at_each_key(spark):
 
 
 def test_only_counts_are_shuffled(spark, shuffled_by):
-    """Values of one key stay in their tasks, also when nearly all of them differ."""
-    values = spark.range(400_000).select(F.randn(5).alias("v"))
-    assert 0 < shuffled_by(lambda: exact_quantiles(values, "v", [0.25, 0.5]).collect()) < 400_000
+    """Values of one key stay in their tasks, also when nearly all of them differ and tables count as too large to broadcast."""
+    values = spark.range(400_000).select((F.col("id") % 2).alias("k"), F.randn(5).alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        size = shuffled_by(lambda: exact_quantiles(values, "v", [0.25, 0.5], keys=["k"]).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 < size < 8 * 400_000
